@@ -17,15 +17,13 @@ import warnings
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvane.session import ensure_checkpoint_dir
+from corvane.operators.ordering import ordered_positions
+from corvane.session import checkpointed
 
 log = logging.getLogger(__name__)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise and cut the lineage in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+_cut = checkpointed
 
 
 class _Rounds:
@@ -176,26 +174,6 @@ def multi_source_shortest_paths(edges: DataFrame, sources: list[str],
     return dist.select("source", "node", "cost", "hops")
 
 
-def ordered_positions(df: DataFrame, order: list) -> DataFrame:
-    """Adds a 1-based ``position`` in the given total order, without moving
-    all rows into one task.
-
-    The rows are range-sorted and numbered with increasing ids within each
-    partition; a small table of per-partition counts (one row per
-    partition) turns those into consecutive positions.
-    """
-    s = _cut(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_id"), 33)
-    sizes = s.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"),
-                                            F.min("_id").alias("_first"))
-    w = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_p", "_first",
-                           F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    return (s.join(F.broadcast(offsets), part == F.col("_p"))
-            .withColumn("position", F.col("_before") + F.col("_id") - F.col("_first") + 1)
-            .drop("_id", "_p", "_first", "_before"))
-
-
 def path_report(dist: DataFrame, source: str) -> DataFrame:
     """Every node but the source: cost (-1 if unreachable), path text ('' if
     unreachable), and its position: reachable nodes by cost, then node,

@@ -60,3 +60,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/corvane-work/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` and cut its lineage in the shared checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
