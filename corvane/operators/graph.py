@@ -90,7 +90,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _relax(dist: DataFrame, edges: DataFrame, keys: list[str], with_path: bool,
-           max_rounds: int) -> tuple[DataFrame, bool]:
+           max_rounds: int, frontier: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Bellman-Ford from the seed rows in ``dist`` (keys, cost, hops[, path]).
 
     After round k every key holds the best walk of at most k edges, ordered
@@ -98,7 +98,8 @@ def _relax(dist: DataFrame, edges: DataFrame, keys: list[str], with_path: bool,
     extended in the next round.  The ``_new`` flag is the last field of the
     minimised struct, so on an exact tie the row already held wins and the
     frontier shrinks.  Returns the distances and whether round
-    ``max_rounds + 1`` would still lower a cost (a negative cycle).
+    ``max_rounds + 1`` would still lower a cost (a negative cycle).  A
+    ``frontier`` may be given when only some rows of ``dist`` are new.
     """
     fields = ["cost", "hops"] + (["path"] if with_path else [])
     group = [k for k in keys if k != "node"]
@@ -113,7 +114,7 @@ def _relax(dist: DataFrame, edges: DataFrame, keys: list[str], with_path: bool,
         return j.select(*cols)
 
     dist = _cut(dist)
-    frontier = dist
+    frontier = dist if frontier is None else _cut(frontier)
     rounds = _Rounds()
     for _ in range(max_rounds):
         candidates = extend(frontier).withColumn("_new", F.lit(True))
