@@ -293,39 +293,53 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
 
 
 def link_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-                  max_iter: int = 200) -> DataFrame:
+                  max_iter: int = 300, unroll: int = 10) -> DataFrame:
     """PageRank over the distinct links with src <> dst.
 
-    Rank mass of nodes without out-links is spread evenly over all nodes.
-    Power iteration stops when no rank moves by more than ``tol`` relative
-    to its value; the error left is then about tol / (1 - damping).
+    Rank mass of nodes without out-links is spread evenly over all nodes,
+    like the teleport mass.  With both spread evenly, the ranks are the
+    solution y of y = d * M y + (1 - d) / N, in which dangling mass is
+    simply dropped, scaled to sum to one.  That iteration needs no global
+    sum per round, so ``unroll`` rounds run as one plan between
+    checkpoints, and one sum at the end normalises.  Iteration stops when
+    no value moves by more than ``tol`` relative over a block of rounds;
+    the error left is then below tol / (1 - damping).
     """
     links = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     nodes = graph_nodes_of(edges.select("src", "dst"))
     out = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("_out"))
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
+    # A zero-weight link from every node to itself keeps every node in each
+    # round's output, so a round reads the previous round exactly once.
     weighted = _cut(links.join(out.withColumnRenamed("node", "src"), "src")
-                    .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_share")))
-    state = _cut(nodes.join(out, "node", "left")
-                 .select("node", (F.col("_out").isNull()).alias("_dangling"),
-                         F.lit(1.0 / n).alias("rank")))
-    rounds = _Rounds()
-    for _ in range(max_iter):
-        dangling = state.filter("_dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (state.join(weighted, state["node"] == weighted["src"])
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("rank") * F.col("_share")).alias("_in")))
-        new = (state.join(contrib, "node", "left")
-               .select("node", "_dangling",
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n)))
-                       .alias("rank"), F.col("rank").alias("_old")))
-        new = rounds.keep(new)
-        moved = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-        state = new.drop("_old")
+                    .select("src", "dst", (F.lit(damping) / F.col("_out")).alias("_share"))
+                    .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                              F.lit(0.0).alias("_share")))
+                    .repartition("src"))
+    teleport = (1 - damping) / n
+
+    def step(state: DataFrame) -> DataFrame:
+        return (state.join(weighted, state["node"] == weighted["src"])
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(teleport) + F.sum(F.col("y") * F.col("_share"))).alias("y")))
+
+    state = _cut(nodes.select("node", F.lit(1.0 / n).alias("y")))
+    done = 0
+    while done < max_iter:
+        block = state
+        for _ in range(unroll):
+            block = step(block)
+        # The change over a whole block bounds the change of its last round.
+        block = _cut(block.join(state.withColumnRenamed("y", "_start"), "node"))
+        done += unroll
+        moved = block.agg(F.max(F.abs(F.col("y") - F.col("_start")) / F.col("y"))).first()[0]
+        state = block.drop("_start")
         if moved is None or moved < tol:
             break
-    return _cut(state.select("node", "rank"))
+    total = state.select(F.sum("y")).scalar()
+    return _cut(state.select("node", (F.col("y") / total).alias("rank")))
 
 
 def link_triangles(edges: DataFrame) -> DataFrame:
