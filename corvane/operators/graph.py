@@ -234,15 +234,49 @@ def _with_sizes(labels: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
-def weakly_connected_components(edges: DataFrame) -> DataFrame:
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node of its
+    neighbourhood (the node included)."""
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("m"))
+    return (both.filter(F.col("b") > F.col("a")).join(low, "a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    down = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    low = down.groupBy("a").agg(F.min("b").alias("m"))
+    return (down.join(low, "a").select(F.col("b").alias("a"), "m")
+            .unionByName(low.select("a", "m"))
+            .filter(F.col("a") != F.col("m"))
+            .select("a", F.col("m").alias("b")).distinct())
+
+
+def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component of every node, links taken both ways; labelled by the
-    smallest node name in it."""
-    links = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both = _cut(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                .distinct())
+    smallest node name in it.
+
+    Alternating large-star and small-star rounds (Kiveris et al., 2014)
+    turn every component into a star around its smallest node in
+    O(log^2 n) rounds, independent of the diameter; neighbourhood minima
+    are partial aggregates, so hubs are reduced before each shuffle.
+    """
     nodes = graph_nodes_of(edges.select("src", "dst"))
-    labels = _min_label_propagation(nodes.select("node", F.col("node").alias("label")), both)
-    return _with_sizes(labels.withColumnRenamed("label", "component"))
+    pairs = _cut(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                 .filter(F.col("a") != F.col("b")).distinct())
+    for _ in range(max_rounds):
+        nxt = _cut(_small_star(_large_star(pairs)))
+        unchanged = (nxt.count() == pairs.count()
+                     and nxt.join(pairs, ["a", "b"], "left_anti").isEmpty())
+        pairs = nxt
+        if unchanged:
+            break
+    # Converged: every non-root node a links to its root b, the component minimum.
+    root = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = nodes.join(root, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    return _with_sizes(labels)
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
