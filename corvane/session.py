@@ -36,12 +36,19 @@ def build_session(master: str = "local[*]", app: str = "corvane",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when none is configured: staging data in a machine-local folder
-    would not survive the loss of an executor.
+    On a cluster it must be configured: staging data in a machine-local
+    folder would not survive the loss of an executor, so the jobs refuse to
+    run without it.  A local-mode session has a single machine, whose own
+    folders are shared by all its executor threads; there a fresh temporary
+    folder is used when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corvane-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder before running jobs "
