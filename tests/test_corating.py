@@ -160,3 +160,28 @@ def test_text_files_read_with_exact_line_numbers(spark, scratch):
     want = {("ratings_a.dat", i + 1): l for i, l in enumerate(lines)}
     want.update({("ratings_b.dat", 1): "x::1::2", ("ratings_b.dat", 2): "", ("ratings_b.dat", 3): "y::2::3"})
     assert got == want
+
+
+def test_support_with_a_user_holding_a_third_of_rows(spark):
+    rnd = random.Random(9)
+    triples = [("heavy", str(i), 5) for i in range(1, 301)]
+    for u in range(60):
+        triples += [(f"u{u:02d}", str(i), 3) for i in rnd.sample(range(1, 40), 10)]
+    r = ratings_df(spark, triples)
+    got = {(x.item1, x.item2): x.n_users for x in co.item_pair_support(r, min_users=3).collect()}
+    sets = {}
+    for u, i, _ in triples:
+        sets.setdefault(int(i), set()).add(u)
+    want = {}
+    items = sorted(sets)
+    for a in range(len(items)):
+        for b in range(a + 1, len(items)):
+            n = len(sets[items[a]] & sets[items[b]])
+            if n >= 3:
+                want[(items[a], items[b])] = n
+    assert got == want
+    # The heavy user is the most common member, last in every order: it never
+    # enters a prefix, so it generates no candidate pairs of its 300 items.
+    ui = co.user_item_sets(r).select("item", "user_id")
+    cand = co.overlap_candidates(ui, "item", "user_id", 3)
+    assert cand.count() < 300 * 299 // 2 // 10
