@@ -146,3 +146,43 @@ lab(node, label) USING KEY (node) AS (
   GROUP BY a.y, cur.label HAVING min(l.label) < cur.label)
 SELECT node, label AS component, count(*) OVER (PARTITION BY label) AS size FROM lab
 """
+
+# Frontier Bellman-Ford: only rows that improved recurse; ties keep the held row.
+_ROUTES = """
+WITH RECURSIVE
+e AS ({edges}),
+nodes AS (SELECT src AS node FROM e UNION SELECT dst FROM e),
+d(source, node, best) USING KEY (source, node) AS (
+  SELECT node, node, {{'c': 0::BIGINT, 'h': 0, 'p': [node]}} FROM nodes WHERE node IN ({sources})
+  UNION
+  SELECT d.source, e.dst,
+         min({{'c': d.best.c + e.weight, 'h': d.best.h + 1, 'p': list_append(d.best.p, e.dst)}})
+  FROM d JOIN e ON e.src = d.node
+  LEFT JOIN recurring.d r ON r.source = d.source AND r.node = e.dst
+  GROUP BY d.source, e.dst, r.best
+  HAVING r.best IS NULL
+      OR min({{'c': d.best.c + e.weight, 'h': d.best.h + 1, 'p': list_append(d.best.p, e.dst)}}) < r.best)
+"""
+
+SHORTEST_PATHS_SQL = _ROUTES.format(
+    edges="SELECT src, dst, weight FROM edges WHERE weight IS NOT NULL", sources="'J0'") + """
+SELECT n.node, d.best.c AS cost, CAST(d.best.h AS INTEGER) AS hops, d.best.p AS path
+FROM nodes n LEFT JOIN d ON d.node = n.node
+"""
+
+MULTI_SOURCE_SHORTEST_PATHS_SQL = _ROUTES.format(
+    edges="SELECT src, dst, weight FROM edges WHERE weight IS NOT NULL",
+    sources=", ".join(f"'J{i}'" for i in range(16))) + """
+SELECT source, node, best.c AS cost, CAST(best.h AS INTEGER) AS hops FROM d
+"""
+
+SHORTEST_PATH_REPORT_SQL = _ROUTES.format(
+    edges="""SELECT f[1] AS src, f[2] AS dst, CAST(f[3] AS BIGINT) AS weight
+             FROM (SELECT line, string_split(line, ',') AS f FROM edge_lines)
+             WHERE line <> '' AND len(f) >= 3 AND f[1] <> '' AND f[2] <> ''
+               AND regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL""",
+    sources="'N0'") + """
+SELECT n.node, coalesce(d.best.c, -1) AS cost, coalesce(array_to_string(d.best.p, '-'), '') AS path,
+       row_number() OVER (ORDER BY d.best.c NULLS LAST, n.node) AS position
+FROM nodes n LEFT JOIN d ON d.node = n.node WHERE n.node <> 'N0'
+"""
