@@ -141,3 +141,24 @@ WITH c AS (
   UNION ALL SELECT 'catalog_columns', count(*) FROM catalog_columns)
 SELECT table_name, ntuples, CAST(row_number() OVER (ORDER BY table_name) AS INTEGER) AS position FROM c
 """
+
+DATASET_CATALOG_REPORT_SQL = """
+WITH cols AS (
+  SELECT table_name, CAST(count(*) AS INTEGER) AS n_columns,
+         table_name || '(' || string_agg(column_name, ', ' ORDER BY column_index) || ')' AS signature
+  FROM duckdb_columns()
+  WHERE table_name IN ('ratings', 'rating_lines', 'edge_lines', 'edges', 'people', 'watchlist',
+                       'namespaces', 'catalog_tables', 'catalog_columns')
+  GROUP BY table_name),
+c AS (
+  SELECT 'ratings' AS table_name, count(*) AS ntuples FROM ratings
+  UNION ALL SELECT 'rating_lines', count(*) FROM rating_lines
+  UNION ALL SELECT 'edge_lines', count(*) FROM edge_lines
+  UNION ALL SELECT 'edges', count(*) FROM edges
+  UNION ALL SELECT 'people', count(*) FROM people
+  UNION ALL SELECT 'watchlist', count(*) FROM watchlist
+  UNION ALL SELECT 'namespaces', count(*) FROM namespaces
+  UNION ALL SELECT 'catalog_tables', count(*) FROM catalog_tables
+  UNION ALL SELECT 'catalog_columns', count(*) FROM catalog_columns)
+SELECT c.table_name, c.ntuples, cols.n_columns, cols.signature FROM c JOIN cols USING (table_name)
+"""
