@@ -8,7 +8,7 @@ text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvane.functions import names as nm
@@ -160,10 +160,17 @@ def name_change_history(people: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def name_registry(people: DataFrame) -> DataFrame:
-    """Distinct rows with a valid or null name, typed and canonical."""
+def name_registry(people: DataFrame, strict: bool = False) -> DataFrame:
+    """Distinct rows with a valid or null name, typed and canonical.
+
+    In strict mode an invalid name raises an error quoting it; the check is
+    part of the filter expression itself, so it runs on every row read."""
     d = with_name_parts(people.dropDuplicates())
-    return d.filter(F.col("raw_name").isNull() | F.col("is_valid")).select(
+    keep = F.col("raw_name").isNull() | F.col("is_valid")
+    if strict:
+        message = F.concat(F.lit('invalid person name: "'), F.col("raw_name"), F.lit('"'))
+        keep = F.when(keep, F.lit(True)).otherwise(F.raise_error(message))
+    return d.filter(keep).select(
         "person_id", "updated_at", "source", "raw_name", "family", "given", "canonical")
 
 
@@ -173,13 +180,6 @@ def invalid_name_rows(people: DataFrame) -> DataFrame:
         "person_id", "updated_at", "source", F.col("raw_name").alias("rejected_text"))
 
 
-def fail_on_invalid_names(people: DataFrame) -> DataFrame:
-    """Stop at the first invalid name, quoting it in the error."""
-    bad = F.col("raw_name").isNotNull() & ~nm.is_valid_name(F.col("raw_name"))
-    message = F.concat(F.lit('invalid person name: "'), F.col("raw_name"), F.lit('"'))
-    return people.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-
-
 def compare_names(people: DataFrame) -> DataFrame:
     """Each person's first valid name against the latest, -1, 0 or 1."""
     v = valid_names(people)

@@ -5,9 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from corvane.functions import names as nm
 from corvane.operators import names as op
 from corvane.session import work_dir
 from corvane.tables import read_table
@@ -154,10 +152,8 @@ def load_name_registry(spark: SparkSession, people: DataFrame, out_dir: str,
     """Typed, canonical name table plus a quarantine of invalid rows.
 
     Strict mode fails on the first invalid name and quotes it."""
-    if strict:
-        people = op.fail_on_invalid_names(people)
+    op.name_registry(people, strict).write.parquet(f"{out_dir}/names")
     op.invalid_name_rows(people).write.parquet(f"{out_dir}/quarantine")
-    op.name_registry(people).write.parquet(f"{out_dir}/names")
     return spark.read.parquet(f"{out_dir}/names")
 
 

@@ -34,15 +34,18 @@ def classify_edge_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_edge_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed directed edges, one per valid line, repeated lines included."""
-    c = classify_edge_lines(lines)
+    """Typed directed edges, one per valid line, repeated lines included.
+
+    In strict mode the first rejected non-blank line raises an error; the
+    check and the filter are one expression, so no bad line is dropped
+    before it is checked."""
+    keep = F.col("reason") == "valid"
     if strict:
         message = F.concat(F.lit("invalid edge line "), F.col("file"), F.lit(":"),
                            F.col("line_no").cast("string"), F.lit(" ("), F.col("reason"),
                            F.lit("): "), F.col("line"))
-        bad = ~F.col("reason").isin("valid", "blank")
-        c = c.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    return c.filter(F.col("reason") == "valid").select("file", "line_no", "src", "dst", "weight")
+        keep = F.when(~F.col("reason").isin("valid", "blank"), F.raise_error(message)).otherwise(keep)
+    return classify_edge_lines(lines).filter(keep).select("file", "line_no", "src", "dst", "weight")
 
 
 def rejected_edge_lines(lines: DataFrame) -> DataFrame:

@@ -46,21 +46,24 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def _fail_on_rejects(classified: DataFrame) -> DataFrame:
-    """Stop the job at the first rejected non-blank line, quoting it."""
+def _keep_valid(strict: bool):
+    """Filter condition keeping valid lines.  In strict mode a rejected
+    non-blank line raises an error quoting it.  The check and the filter are
+    one expression, so the optimizer cannot drop bad lines before the check
+    runs."""
+    valid = F.col("reason") == "valid"
+    if not strict:
+        return valid
     message = F.concat(F.lit("invalid rating line "), F.col("file"), F.lit(":"),
                        F.col("line_no").cast("string"), F.lit(" ("), F.col("reason"),
                        F.lit("): "), F.col("line"))
     bad = ~F.col("reason").isin("valid", "blank")
-    return classified.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    return F.when(bad, F.raise_error(message)).otherwise(valid)
 
 
 def parse_rating_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Typed ratings, one row per valid line, repeated lines included."""
-    classified = classify_rating_lines(lines)
-    if strict:
-        classified = _fail_on_rejects(classified)
-    return (classified.filter(F.col("reason") == "valid")
+    return (classify_rating_lines(lines).filter(_keep_valid(strict))
             .select("file", "line_no", "user_id", "item_id", "item_no", "rating", "rated_at"))
 
 

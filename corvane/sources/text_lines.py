@@ -28,3 +28,24 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return (raw.join(offsets, ["_path", "_start"])
             .select("file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
                     "line"))
+
+
+def read_ratings(spark: SparkSession, paths: str | list[str], on_error: str = "drop") -> DataFrame:
+    """Typed ratings from ``user::item::rating[::epoch]`` text files.
+
+    Blank lines are skipped.  ``on_error='drop'`` leaves out lines that do
+    not parse (see ``rejected_rating_lines`` to keep them); ``'fail'`` stops
+    at the first one and quotes it."""
+    from corvane.sources.rating_lines import parse_rating_lines
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return parse_rating_lines(read_text_lines(spark, paths), strict=on_error == "fail")
+
+
+def read_edges(spark: SparkSession, paths: str | list[str], on_error: str = "drop") -> DataFrame:
+    """Typed weighted edges from ``src,dst,weight`` text files (no header,
+    quoting or trimming); ``on_error`` as in ``read_ratings``."""
+    from corvane.sources.edge_lines import parse_edge_lines
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return parse_edge_lines(read_text_lines(spark, paths), strict=on_error == "fail")

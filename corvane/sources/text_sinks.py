@@ -10,7 +10,8 @@ def write_corating_text(lists: DataFrame, path: str) -> None:
     """Lines ``(item1,item2)<TAB>[(user,r1,r2),...]`` ordered by the item
     numbers.  A global sort range-partitions the lines, so part files are
     in order and each is sorted."""
-    (lists.orderBy("item1_no", "item2_no")
+    from corvane.operators.corating import sort_item_pairs
+    (sort_item_pairs(lists)
      .select(F.concat(F.lit("("), "item1", F.lit(","), "item2", F.lit(")\t"), "raters")
              .alias("value"))
      .write.text(path))

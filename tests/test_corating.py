@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from corvane.operators import corating as co
 from corvane.operators.pairs import group_pairs

@@ -1,5 +1,4 @@
 import random
-import warnings
 
 import pytest
 
@@ -136,3 +135,14 @@ def test_neighbourhood_sketch(spark):
     df = spark.createDataFrame(chain, "src string, dst string")
     got = {r.node: r.approx_reach for r in g.approx_neighbourhood_size(df).collect()}
     assert got["n0"] == 5 and got["n5"] == 2 and got["n6"] == 1 and got["x"] == 1
+
+
+def test_edge_text_files(spark, scratch):
+    from corvane.sources.text_lines import read_edges
+    # Made-up graph file: a header line and one bad weight among valid edges.
+    with open(f"{scratch}/graph_000001.csv", "w") as f:
+        f.write("src,dst,weight\nN0,N1,4\nN1,N2,-2\nN2,N0,x\n")
+    got = sorted((r.src, r.dst, r.weight) for r in read_edges(spark, f"{scratch}/graph_000001.csv").collect())
+    assert got == [("N0", "N1", 4), ("N1", "N2", -2)]
+    with pytest.raises(Exception, match="invalid edge line"):
+        read_edges(spark, f"{scratch}/graph_000001.csv", on_error="fail").collect()
