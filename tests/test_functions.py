@@ -78,3 +78,14 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(utc_day(F.col("t"))).first()[0] == dt.date(2024, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_utc_instant(spark):
+    from corvane.functions.times import utc_instant
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = spark.range(1).select(F.unix_micros(utc_instant("2025-07-01T00:00:00+00:00"))).first()[0]
+        assert got == 1751328000 * 1_000_000
+        assert spark.range(1).select(F.unix_micros(utc_instant("2025-07-01"))).first()[0] == got
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
