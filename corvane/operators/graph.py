@@ -424,3 +424,12 @@ def approx_neighbourhood_size(edges: DataFrame, hops: int = 3, lg_k: int = 12) -
             F.col("src").alias("node"), "sk")
         sk = _cut(sk.unionByName(pulled).groupBy("node").agg(F.hll_union_agg("sk").alias("sk")))
     return sk.select("node", F.hll_sketch_estimate("sk").alias("approx_reach"))
+
+
+def path_tree(dist: DataFrame) -> DataFrame:
+    """The shortest-path tree of a ``shortest_paths`` result: each reached
+    node with its parent on the chosen route (null for the source).  Routes
+    are rebuilt by following parents, and the table grows with the number
+    of nodes rather than with the total length of all routes."""
+    return dist.filter(F.col("cost").isNotNull()).select(
+        "node", F.when(F.col("hops") > 0, F.element_at("path", -2)).alias("parent"), "cost", "hops")

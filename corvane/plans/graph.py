@@ -54,6 +54,11 @@ def shortest_path_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.report
 
 
+def path_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent of every node reached from the link source on its chosen route."""
+    return g.path_tree(g.shortest_paths(read_table(spark, data_dir, "edges"), LINK_SOURCE))
+
+
 def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.graph_nodes(read_table(spark, data_dir, "edges"))
 
@@ -186,3 +191,10 @@ SELECT n.node, coalesce(d.best.c, -1) AS cost, coalesce(array_to_string(d.best.p
        row_number() OVER (ORDER BY d.best.c NULLS LAST, n.node) AS position
 FROM nodes n LEFT JOIN d ON d.node = n.node WHERE n.node <> 'N0'
 """
+
+PATH_TREE_SQL = _ROUTES.format(
+    edges="SELECT src, dst, weight FROM edges WHERE weight IS NOT NULL", sources="'J0'") + """
+SELECT node, CASE WHEN best.h > 0 THEN best.p[-2] END AS parent, best.c AS cost,
+       CAST(best.h AS INTEGER) AS hops
+FROM d
+"""

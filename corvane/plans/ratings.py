@@ -36,6 +36,10 @@ def item_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.item_spelling_map(read_table(spark, data_dir, "ratings"))
 
 
+def item_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.item_rating_drift(read_table(spark, data_dir, "ratings"))
+
+
 def stratified_rating_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "ratings")
     return rt.stratified_sample(r, fraction=0.01, seed=17).select(
@@ -218,3 +222,14 @@ SELECT file, count(*) AS n_lines,
   count(*) FILTER (WHERE reason = 'valid' AND w < 0) AS n_negative
 FROM c GROUP BY file
 """
+
+ITEM_RATING_DRIFT_SQL = f"""
+WITH m AS (
+  SELECT item, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) AS month,
+         count(*) AS n_ratings, avg(rating) AS avg_rating
+  FROM {_UNIQUE} WHERE rating IS NOT NULL AND item IS NOT NULL GROUP BY 1, 2)
+SELECT item, month, n_ratings, avg_rating,
+       lag(avg_rating) OVER (PARTITION BY item ORDER BY month) AS prev_avg_rating,
+       avg_rating - lag(avg_rating) OVER (PARTITION BY item ORDER BY month) AS change
+FROM m
+"""
