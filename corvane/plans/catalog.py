@@ -116,7 +116,7 @@ rel AS (SELECT n.namespace, t.kind, coalesce(nc.c, 0) AS c
 SELECT namespace, kind,
        CAST(CASE grouping(namespace, kind) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
        count(*) AS n_relations, sum(c)::BIGINT AS n_columns
-FROM rel GROUP BY ROLLUP (namespace, kind)
+FROM rel GROUP BY ROLLUP (namespace, kind) HAVING count(*) > 0
 """
 
 CATALOG_ORPHANS_SQL = """
