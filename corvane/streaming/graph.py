@@ -32,9 +32,10 @@ class IncrementalShortestPaths:
                  .select("src", "dst", "weight"))
         dist = self.dist.before(batch_id)
         if dist.isEmpty():
+            # The source enters once it is an endpoint of some link.
             dist = (links.filter((F.col("src") == self.source) | (F.col("dst") == self.source))
-                    .limit(1).select(F.lit(self.source).alias("node"),
-                                     F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops")))
+                    .select(F.lit(self.source).alias("node"),
+                            F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops")).distinct())
         # Every reached node that starts a new link can improve its targets.
         starts = dist.join(new.select(F.col("src").alias("node")).distinct(), "node", "left_semi")
         relaxed = self._relax_from(dist, starts, links)
