@@ -276,27 +276,45 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> Data
     return _with_sizes(labels)
 
 
+def _trim(remaining: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Peel nodes with no in-link or no out-link among the remaining nodes,
+    again and again until none is left; each is a component of its own.
+    Returns the peeled nodes, the rest, and the links among the rest."""
+    peeled = None
+    while True:
+        live = _cut(links.join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
+                    .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+        core = (live.select(F.col("src").alias("node")).distinct()
+                .join(live.select(F.col("dst").alias("node")).distinct(), "node"))
+        trivial = _cut(remaining.join(core, "node", "left_anti"))
+        if trivial.isEmpty():
+            return peeled, remaining, live
+        peeled = trivial if peeled is None else _cut(peeled.unionByName(trivial))
+        remaining = _cut(remaining.join(trivial, "node", "left_anti"))
+
+
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
-    """Strongly connected components by forward-backward colouring.
-
-    Forward propagation colours each node with the smallest node that
-    reaches it.  A node whose colour is itself is a root; the nodes of the
-    same colour that reach the root backwards form its component, of which
-    the root is the smallest member.  Those components are removed and the
-    rest coloured again.  Nodes without remaining in- or out-links are
-    components of their own and are peeled off first in every pass.
+    """Strongly connected components by trimming and forward-backward
+    colouring.
+
+    Nodes without an in- or out-link among the remaining nodes are
+    components of their own and are peeled first, repeatedly, which clears
+    chains and other acyclic parts without colouring them.  Forward
+    propagation then colours each node with the smallest node that reaches
+    it.  A node whose colour is itself is a root; the nodes of the same
+    colour that reach the root backwards form its component, of which the
+    root is the smallest member.  Those components are removed and the rest
+    trimmed and coloured again.
     """
     links = _cut(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
     remaining = _cut(graph_nodes_of(edges.select("src", "dst")))
-    done = None
+    parts = []
     while not remaining.isEmpty():
-        live = (links.join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
-                .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-        live = _cut(live)
-        has_out = live.select(F.col("src").alias("node")).distinct()
-        has_in = live.select(F.col("dst").alias("node")).distinct()
-        trivial = _cut(remaining.join(has_out.join(has_in, "node"), "node", "left_anti")
-                       .select("node", F.col("node").alias("component")))
+        peeled, remaining, live = _trim(remaining, links)
+        if peeled is not None:
+            parts.append(peeled.select("node", F.col("node").alias("component")))
+        if remaining.isEmpty():
+            break
         colours = _min_label_propagation(remaining.select("node", F.col("node").alias("label")), live)
         roots = colours.filter(F.col("node") == F.col("label"))
         # Backward reach from each root inside its colour class.
@@ -314,13 +332,15 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
                     .join(reached, ["node"], "left_anti").withColumn("_r", F.lit(i)))
             reached = rounds.keep(reached.unionByName(step))
             frontier = reached.filter(F.col("_r") == i)
-        reached = reached.drop("_r")
-        found = _cut(reached.unionByName(trivial.join(reached, "node", "left_anti")))
-        done = found if done is None else _cut(done.unionByName(found))
+        found = _cut(reached.drop("_r"))
+        parts.append(found)
         remaining = _cut(remaining.join(found, "node", "left_anti"))
-    if done is None:
+    if not parts:
         return edges.sparkSession.createDataFrame([], "node string, component string, size bigint")
-    return _with_sizes(done)
+    done = parts[0]
+    for part in parts[1:]:
+        done = done.unionByName(part)
+    return _with_sizes(_cut(done))
 
 
 def link_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
