@@ -276,21 +276,22 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> Data
     return _with_sizes(labels)
 
 
-def _trim(remaining: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _trim(remaining: DataFrame, links: DataFrame) -> tuple[list[DataFrame], DataFrame, DataFrame]:
     """Peel nodes with no in-link or no out-link among the remaining nodes,
     again and again until none is left; each is a component of its own.
-    Returns the peeled nodes, the rest, and the links among the rest."""
-    peeled = None
+    Returns the peeled node sets, the rest, and the links among the rest.
+    Only the shrinking node set is checkpointed in each iteration."""
+    peeled = []
     while True:
-        live = _cut(links.join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
-                    .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+        live = (links.join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
+                .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
         core = (live.select(F.col("src").alias("node")).distinct()
                 .join(live.select(F.col("dst").alias("node")).distinct(), "node"))
-        trivial = _cut(remaining.join(core, "node", "left_anti"))
-        if trivial.isEmpty():
-            return peeled, remaining, live
-        peeled = trivial if peeled is None else _cut(peeled.unionByName(trivial))
-        remaining = _cut(remaining.join(trivial, "node", "left_anti"))
+        rest = _cut(remaining.join(core, "node", "left_semi"))
+        if rest.count() == remaining.count():
+            return peeled, remaining, _cut(live)
+        peeled.append(remaining.join(rest, "node", "left_anti"))
+        remaining = rest
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
@@ -311,8 +312,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     parts = []
     while not remaining.isEmpty():
         peeled, remaining, live = _trim(remaining, links)
-        if peeled is not None:
-            parts.append(peeled.select("node", F.col("node").alias("component")))
+        parts.extend(p.select("node", F.col("node").alias("component")) for p in peeled)
         if remaining.isEmpty():
             break
         colours = _min_label_propagation(remaining.select("node", F.col("node").alias("label")), live)
