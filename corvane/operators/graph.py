@@ -86,45 +86,68 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
         F.coalesce("in_nodes", zero).alias("in_nodes"))
 
 
-def _relax(dist: DataFrame, edges: DataFrame, keys: list[str], with_path: bool,
-           max_rounds: int, frontier: DataFrame | None = None) -> tuple[DataFrame, bool]:
-    """Bellman-Ford from the seed rows in ``dist`` (keys, cost, hops[, path]).
+def seed_distances(nodes: DataFrame, source: str, with_path: bool = True) -> DataFrame:
+    """The source at cost 0 and 0 hops, its route the source alone; empty
+    when the source is not a node.  Unreached nodes are absent."""
+    cols = ["node", F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops")]
+    if with_path:
+        cols.append(F.array(F.col("node")).alias("path"))
+    return nodes.filter(F.col("node") == F.lit(source)).select(*cols)
+
+
+def extend_paths(frontier: DataFrame, edges: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Follow every outgoing edge of the frontier rows: add its weight and a
+    hop, and append its target to the route when routes are kept.  Extra
+    key columns (such as a source) are carried along."""
+    group = [k for k in (keys or ["node"]) if k != "node"]
+    j = frontier.join(edges, frontier["node"] == edges["src"])
+    cols = [F.col(k) for k in group] + [
+        F.col("dst").alias("node"), (F.col("cost") + F.col("weight")).alias("cost"),
+        (F.col("hops") + 1).alias("hops")]
+    if "path" in frontier.columns:
+        cols.append(F.array_append(F.col("path"), F.col("dst")).alias("path"))
+    return j.select(*cols)
+
+
+def cheapest_paths(candidates: DataFrame, distances: DataFrame,
+                   keys: list[str] | None = None) -> DataFrame:
+    """Per key, the best of the held distance and the candidates, ordered by
+    cost, then hops, then route; ``_new`` tells whether a candidate won.
+
+    The flag is the last field of the minimised struct, so on an exact tie
+    the held row wins.  ``min`` over a struct is a partial aggregate, so a
+    node offered by many predecessors is reduced before the shuffle."""
+    keys = keys or ["node"]
+    fields = ["cost", "hops"] + (["path"] if "path" in distances.columns else [])
+    merged = (distances.select(*keys, *fields).withColumn("_new", F.lit(False))
+              .unionByName(candidates.select(*keys, *fields).withColumn("_new", F.lit(True))))
+    return (merged.groupBy(*keys).agg(F.min(F.struct(*fields, "_new")).alias("_b"))
+            .select(*keys, *[F.col(f"_b.{f}").alias(f) for f in fields + ["_new"]]))
+
+
+def _relax(dist: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
+           frontier: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """Bellman-Ford from the seed rows in ``dist`` (keys, cost, hops and,
+    when routes are kept, path).
 
     After round k every key holds the best walk of at most k edges, ordered
     by cost, then hops, then node sequence.  Only rows that changed are
-    extended in the next round.  The ``_new`` flag is the last field of the
-    minimised struct, so on an exact tie the row already held wins and the
-    frontier shrinks.  Returns the distances and whether round
+    extended in the next round, and on an exact tie the held row wins, so
+    the frontier shrinks.  Returns the distances and whether round
     ``max_rounds + 1`` would still lower a cost (a negative cycle).  A
     ``frontier`` may be given when only some rows of ``dist`` are new.
     """
-    fields = ["cost", "hops"] + (["path"] if with_path else [])
-    group = [k for k in keys if k != "node"]
-
-    def extend(frontier: DataFrame) -> DataFrame:
-        j = frontier.join(edges, frontier["node"] == edges["src"])
-        cols = [F.col(k) for k in group] + [
-            F.col("dst").alias("node"), (F.col("cost") + F.col("weight")).alias("cost"),
-            (F.col("hops") + 1).alias("hops")]
-        if with_path:
-            cols.append(F.array_append(F.col("path"), F.col("dst")).alias("path"))
-        return j.select(*cols)
-
     dist = _cut(dist)
     frontier = dist if frontier is None else _cut(frontier)
     rounds = _Rounds()
     for _ in range(max_rounds):
-        candidates = extend(frontier).withColumn("_new", F.lit(True))
-        merged = dist.withColumn("_new", F.lit(False)).unionByName(candidates)
-        best = (merged.groupBy(*keys).agg(F.min(F.struct(*fields, "_new")).alias("_b"))
-                .select(*keys, *[F.col(f"_b.{f}").alias(f) for f in fields + ["_new"]]))
-        best = rounds.keep(best)
+        best = rounds.keep(cheapest_paths(extend_paths(frontier, edges, keys), dist, keys))
         frontier = best.filter("_new").drop("_new")
         dist = best.drop("_new")
         if frontier.isEmpty():
             return _cut(dist), False
     # Round max_rounds + 1: does any cost still go down?
-    probe = extend(frontier).groupBy(*keys).agg(F.min("cost").alias("_c"))
+    probe = extend_paths(frontier, edges, keys).groupBy(*keys).agg(F.min("cost").alias("_c"))
     improving = not probe.join(dist, keys).filter(F.col("_c") < F.col("cost")).isEmpty()
     return _cut(dist), improving
 
@@ -142,10 +165,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None)
     nodes = _cut(graph_nodes_of(e))
     v = nodes.count()
     rounds = v if max_rounds is None else max_rounds
-    seed = nodes.filter(F.col("node") == F.lit(source)).select(
-        "node", F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops"),
-        F.array(F.col("node")).alias("path"))
-    dist, improving = _relax(seed, e.cache(), ["node"], True, rounds)
+    dist, improving = _relax(seed_distances(nodes, source), e.cache(), ["node"], rounds)
     e.unpersist()
     if improving:
         warnings.warn(f"a cost from {source!r} still improves after {rounds} rounds: "
@@ -164,7 +184,7 @@ def multi_source_shortest_paths(edges: DataFrame, sources: list[str],
     seed = nodes.filter(F.col("node").isin(sources)).select(
         F.col("node").alias("source"), "node", F.lit(0).cast("bigint").alias("cost"),
         F.lit(0).alias("hops"))
-    dist, improving = _relax(seed, e.cache(), ["source", "node"], False,
+    dist, improving = _relax(seed, e.cache(), ["source", "node"],
                              v if max_rounds is None else max_rounds)
     e.unpersist()
     if improving:

@@ -53,7 +53,7 @@ class IncrementalShortestPaths:
                 .select("node", "_b.cost", "_b.hops", "_b._o"))
         improved = seed.filter("_o = 1").drop("_o")
         base = seed.drop("_o")
-        out, _ = _relax(base, links, ["node"], False, n_nodes, frontier=improved)
+        out, _ = _relax(base, links, ["node"], n_nodes, frontier=improved)
         return out
 
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
