@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corvane.operators.graph import _relax
+from corvane.operators.graph import _relax, cheapest_paths
+from corvane.session import checkpointed
 from corvane.streaming.state import VersionedTable
 
 
@@ -48,11 +49,9 @@ class IncrementalShortestPaths:
         first = (starts.join(links, starts["node"] == links["src"])
                  .select(F.col("dst").alias("node"), (F.col("cost") + F.col("weight")).alias("cost"),
                          (F.col("hops") + 1).alias("hops")))
-        seed = (dist.withColumn("_o", F.lit(0)).unionByName(first.withColumn("_o", F.lit(1)))
-                .groupBy("node").agg(F.min(F.struct("cost", "hops", "_o")).alias("_b"))
-                .select("node", "_b.cost", "_b.hops", "_b._o"))
-        improved = seed.filter("_o = 1").drop("_o")
-        base = seed.drop("_o")
+        seed = checkpointed(cheapest_paths(first, dist))
+        improved = seed.filter("_new").drop("_new")
+        base = seed.drop("_new")
         out, _ = _relax(base, links, ["node"], n_nodes, frontier=improved)
         return out
 
