@@ -17,14 +17,17 @@ import heapq
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from corvane.llm.text import worker_cache
+
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-LEAF_BYTES = 24
-CACHED_CHARS = 40
-CACHE_ENTRIES = 400_000
+LEAF_CHARS = 24
+SHORT_BYTES = 200
+KNOWN_PAIRS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,12 +43,14 @@ class ByteBpe:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern)
-        self._cache: dict[str, bytes] = {}
+        # The leaves: everything given is one piece.
+        self._leaf = tiktoken.Encoding("leaf", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self._cache = worker_cache("byte BPE " + pattern, hash(frozenset(ranks.items())))
         self._fits: dict[tuple[int, int], bool] = {}
 
     def _merged(self, data: bytes) -> list[int]:
         """Merge the lowest-ranked adjacent pair until none is in the ranks."""
-        if len(data) > 8 * LEAF_BYTES:
+        if len(data) > SHORT_BYTES:
             return self._merged_by_heap(data)
         ranks = self._ranks
         parts = [data[i:i + 1] for i in range(len(data))]
@@ -88,7 +93,7 @@ class ByteBpe:
         """Whether two adjacent tokens stay as they are when encoded together."""
         known = self._fits.get((a, b))
         if known is None:
-            if len(self._fits) > CACHE_ENTRIES:
+            if len(self._fits) > KNOWN_PAIRS:
                 self._fits.clear()
             known = self._merged(self._tokens[a] + self._tokens[b]) == [a, b]
             self._fits[a, b] = known
@@ -109,29 +114,25 @@ class ByteBpe:
             i = max(0, i - step * grow_left)
             j = min(len(right), j + step * grow_right)
 
-    def encode_piece(self, data: bytes) -> list[int]:
+    def encode_piece(self, piece: str) -> list[int]:
         """Encode one match of the split pattern by halves."""
-        if len(data) <= LEAF_BYTES:
-            return self._merged(data)
-        level = [self._merged(data[i:i + LEAF_BYTES]) for i in range(0, len(data), LEAF_BYTES)]
-        while len(level) > 1:
-            pairs = [self.join(a, b) for a, b in zip(level[::2], level[1::2])]
-            level = pairs + level[len(pairs) * 2:]
-        return level[0]
+        if len(piece) <= LEAF_CHARS:
+            return self._leaf.encode_ordinary(piece)
+        half = len(piece) // 2
+        return self.join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
 
     def encode_bytes(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        cache, out = self._cache, []
-        for piece in self._split.findall(text):
-            ids = cache.get(piece)
-            if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-                if len(piece) <= CACHED_CHARS:
-                    if len(cache) > CACHE_ENTRIES:
-                        cache.clear()
-                    cache[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        pieces = self._split.findall(text)
+        ids = list(map(self._cache.get, pieces))
+        missing = [i for i, own in enumerate(ids) if own is None]
+        if missing:
+            new = [pieces[i] for i in missing]
+            coded = [np.array(self.encode_piece(piece), "<u4").tobytes() for piece in new]
+            for i, own in zip(missing, coded):
+                ids[i] = own
+            self._cache.learn(new, coded)
+        return b"".join(ids)
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_bytes(text), "<u4").tolist()

@@ -18,11 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 4 << 20
+CACHE_ENTRIES = 1_000_000
+CACHED_CHARS = 32
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+class PieceCache(dict):
+    """Results by short string, kept by a Python worker from task to task and
+    emptied when full."""
+
+    def learn(self, pieces, results) -> None:
+        if len(self) > CACHE_ENTRIES:
+            self.clear()
+        self.update((p, r) for p, r in zip(pieces, results) if len(p) <= CACHED_CHARS)
+
+
+@functools.lru_cache(maxsize=1)
+def worker_cache(purpose: str, vocabulary: int) -> PieceCache:
+    """The worker's cache for one purpose and vocabulary (by its hash)."""
+    return PieceCache()
+
+
 @dataclass
 class TextSlice:
     """Texts of consecutive rows: row ``first + i`` is

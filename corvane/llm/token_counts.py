@@ -9,16 +9,17 @@ cache that each worker keeps.
 from __future__ import annotations
 
 import re
+import zlib
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from corvane.llm.text import worker_cache
+
 SPACE = "▁"  # how the vocabulary writes a space
 PIECES = re.compile(r"\n| *[^ \n]+| +")
-CACHED_CHARS = 40
-CACHE_ENTRIES = 400_000
 
 
 class PieceCounter:
@@ -27,7 +28,7 @@ class PieceCounter:
     def __init__(self, model: bytes, frequent: dict[str, int]):
         self._tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._frequent = frequent
-        self._cache: dict[str, int] = {}
+        self._cache = worker_cache("token counts", zlib.crc32(model))
 
     def _encoded(self, pieces: list[str]) -> list[int]:
         # The tokenizer puts one space in front of what it is given, so a
@@ -53,9 +54,7 @@ class PieceCounter:
         if missed:
             counts = self._encoded(missed)
             total += sum(counts)
-            if len(self._cache) > CACHE_ENTRIES:
-                self._cache.clear()
-            self._cache.update((p, n) for p, n in zip(missed, counts) if len(p) <= CACHED_CHARS)
+            self._cache.learn(missed, counts)
         return total
 
 

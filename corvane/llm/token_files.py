@@ -30,11 +30,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-from corvane.llm.text import text_tag
+from corvane.llm.text import text_tag, worker_cache
 
 SPACES = re.compile(r"[^ \n]+")
-CACHED_CHARS = 40
-CACHE_ENTRIES = 400_000
 
 
 class WordEncoder:
@@ -44,21 +42,20 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, width: int):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._type = np.dtype(f"<u{width}")
-        self._cache: dict[str, bytes] = {}
+        self._cache = worker_cache(f"ids of {width} bytes", zlib.crc32(tokenizer_json.encode()))
 
     def __call__(self, text: str) -> bytes:
         words = SPACES.findall(text)
-        cache = self._cache
-        missing = [w for w in dict.fromkeys(words) if w not in cache]
-        fresh = {}
+        ids = list(map(self._cache.get, words))
+        missing = [i for i, own in enumerate(ids) if own is None]
         if missing:
-            found = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            fresh = {w: np.array(e.ids, self._type).tobytes() for w, e in zip(missing, found)}
-            if len(cache) > CACHE_ENTRIES:
-                fresh |= {w: cache[w] for w in words if w in cache}
-                cache.clear()
-            cache.update((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_CHARS)
-        return b"".join([cache.get(w) or fresh.get(w, b"") for w in words])
+            new = [words[i] for i in missing]
+            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            coded = [np.array(e.ids, self._type).tobytes() for e in found]
+            for i, own in zip(missing, coded):
+                ids[i] = own
+            self._cache.learn(new, coded)
+        return b"".join(ids)
 
 
 def local_path(folder: str) -> str:
