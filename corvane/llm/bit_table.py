@@ -28,7 +28,10 @@ class BitTable:
         self._probes = probes
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        segment = segment_of(hashes, len(self._bits)).astype(np.int64)
+        return self.has_in(segment_of(hashes, len(self._bits)).astype(np.int64), hashes)
+
+    def has_in(self, segment: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The same for hashes that were dealt to segments in another way."""
         found = np.ones(len(hashes), bool)
         for place in _places(hashes, self._probes):
             byte = self._bits[segment, (place >> np.uint64(3)).astype(np.int64)]
