@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corvane.llm import byte_bpe, decontaminate, quality_rules, sharding, token_counts, token_files
+from corvane.llm import (byte_bpe, decontaminate, language_model, quality_model, quality_rules,
+                         repeated_passages, sharding, similarity_join, token_counts, token_files)
 from corvane.session import work_dir
 from corvane.tables import read_table
 
@@ -47,6 +48,37 @@ def shard_plan(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFram
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def _fold(folds: int):
+    """The fold of a document, by the checksum of its id as text."""
+    return F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "utf-8")) % folds
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without passages that stand earlier."""
+    cut = repeated_passages.cut_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of each document and its number of links."""
+    return similarity_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all documents; a tenth is kept out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = language_model.score_documents(docs, _fold(10) != 0)
+    return scores.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of all documents; a fifth is kept out of training."""
+    scores = quality_model.score_quality(read_table(spark, data_dir, "documents"),
+                                         read_table(spark, data_dir, "labels"), _fold(5) != 0)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def token_count_report(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Sizes in bytes and tokens, to find documents over the context length."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"),
