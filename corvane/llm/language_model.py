@@ -24,9 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvane.llm.bit_table import SEGMENT_BITS, BitTable, segment_bits, segment_of
-from corvane.llm.text import mixed, text_slices, text_tag
+from corvane.llm.text import mixed, stored, text_slices, text_tag
 from corvane.llm.words import SPACED_LOWER, words_of
-from corvane.session import checkpointed
 
 END = np.uint64(0x5851F42D4C957F2D)
 TABLE_WORDS = 1 << 19
@@ -209,7 +208,7 @@ def _word_scores(rows: DataFrame, counts: DataFrame, table) -> DataFrame:
 
     found = rows.select("tag", "text").mapInArrow(
         run, "tag bigint, word bigint, times bigint, known bigint, logs double")
-    found = checkpointed(found)
+    found = stored(found)
     whole = found.where("word is null").select("tag", F.col("times").alias("size"), "known", "logs")
     rare = (found.where("word is not null").select("tag", "word", "times").join(counts, "word", "left")
             .select("tag", F.lit(0).cast("long").alias("size"),
@@ -237,7 +236,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     rows = docs.select(docs[key].alias("key"), text_tag(docs[text]).alias("tag"), docs[text].alias("text"))
     learnt = docs.where(training).select(docs[text].alias("text"))
 
-    counts = checkpointed(count_words(learnt))
+    counts = stored(count_words(learnt))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(table_words).toPandas().sort_values(
         "word", key=lambda w: w.to_numpy().view(np.uint64))
@@ -246,7 +245,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     table = context.broadcast(words)
 
     count = 1 + (total.tokens * BITS_PER_TOKEN >> SEGMENT_BITS)
-    segments = checkpointed(build_segments(learnt, count))
+    segments = stored(build_segments(learnt, count))
     scored = rows.withColumn("score", F.lit(0.0))
     step = max(1, filter_bytes >> (SEGMENT_BITS - 3))
     for first in range(0, count, step):

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvane.llm.text import SubstringHashes, TextSlice, mixed, text_slices, text_tag
+from corvane.llm.text import SubstringHashes, TextSlice, mixed, stored, text_slices, text_tag
 from corvane.llm.words import SPACED_LOWER, Words, words_of
-from corvane.session import checkpointed
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -132,7 +131,7 @@ def judge_texts(docs: DataFrame, text: str = "text", host: str = "source",
     facts = (docs.select(docs[host].alias("host"), text_tag(docs[text]).alias("tag"), docs[text].alias("text"))
              .mapInArrow(_facts, f"host {kind}, tag bigint, " + ", ".join(f"{m} bigint" for m in MEASURES)
                          + ", lines array<struct<hash: bigint, words: bigint>>"))
-    facts = checkpointed(facts.groupBy("host", "tag").agg(
+    facts = stored(facts.groupBy("host", "tag").agg(
         *(F.first(c).alias(c) for c in (*MEASURES, "lines"))))
     longest = F.array_max(F.transform("lines", lambda x: F.struct(x["words"], x["hash"])))["hash"]
     families = facts.where(F.size("lines") > 0).select("host", longest.alias("family"), "lines")

@@ -10,7 +10,8 @@ the picked positions, one in about forty:
    of equal surroundings are repeats.  Firsts whose seed leads to one kind of
    surroundings only are settled as well;
 3. for the starts that are left, rank 100 bytes as the pair of the ranks of 50
-   bytes at offsets 0 and 50.  Again all but the first are repeats.
+   bytes at offsets 0 and 50, and drop the unique ones.  Again all but the first
+   are repeats.
 
 Ranks are hash values, so Spark compares them by grouping instead of sorting.
 Every step reads the documents where they lie and shuffles only positions.
@@ -28,8 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corvane.llm import bit_table
-from corvane.llm.text import SubstringHashes, mixed, text_slices, text_tag
-from corvane.session import checkpointed
+from corvane.llm.text import SubstringHashes, mixed, stored, text_slices, text_tag
 
 LENGTH = 100
 FILTER_BYTES = 64 << 20
@@ -104,14 +104,14 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", leng
     rows = docs.select(docs[key].alias("key"), text_tag(docs[text]).alias("tag"), docs[text].alias("text"),
                        F.xxhash64(docs[key]).alias("who"))
     kind = rows.schema["key"].dataType.simpleString()
-    order = F.struct(F.col("key").isNotNull().alias("keyed"), "key", "mark")
+    order = F.struct("key", "mark")  # null keys sort first
 
     def share(table):
         return spark.sparkContext.broadcast(table)
 
     # 1. Seeds that occur more than once.
     seeds = _scan(rows, "seed bigint", lambda batch, part: [_long(Picks(part, length).seeds)])
-    seeds = checkpointed(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
+    seeds = stored(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
     repeated = share(bit_table.build(seeds, filter_bytes))
 
     # 2. Surroundings: the first of each kind, and the repeats.
@@ -122,37 +122,45 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", leng
         return [keys, marks, _long(picks.seeds[on]), _long(picks.around[on]),
                 pa.array((picks.last - picks.first)[on].astype(np.int32))]
 
-    around = checkpointed(_scan(rows, f"key {kind}, mark bigint, seed bigint, around bigint, more int", surroundings))
+    around = stored(_scan(rows, f"key {kind}, mark bigint, seed bigint, around bigint, more int", surroundings))
     firsts = around.groupBy("around").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"),
                                           F.first("seed").alias("seed"))
-    firsts = checkpointed(firsts)
+    firsts = stored(firsts)
     same = "a.around = f.around and not (a.key <=> f.first.key and a.mark = f.first.mark)"
     copies = (around.alias("a").join(firsts.where("n > 1").alias("f"), F.expr(same))
               .select("a.key", "a.mark", "more"))
 
     # 3. Starts whose seed has several kinds of surroundings.
     several = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("seed")
-    unsettled = checkpointed(firsts.join(several, "seed").select(
+    unsettled = stored(firsts.join(several, "seed").select(
         F.expr("around ^ xxhash64(first.key) ^ first.mark").alias("run")))
     left = share(bit_table.build(unsettled, filter_bytes))
     half = length // 2
 
-    def starts(batch, part):
+    def ranks(batch, part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, place and rank of every start that is left."""
         picks = Picks(part, length)
         _, marks = _marks(batch, part, picks.text, picks.first)
         who = batch.column(3).take(pa.array(part.first + picks.text)).to_numpy().view(np.uint64)
         on = np.flatnonzero(left.value.has(picks.around ^ who ^ marks.to_numpy().view(np.uint64)))
         sizes = (picks.last - picks.first + 1)[on]
         place = np.repeat(picks.first[on] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        keys, marks = _marks(batch, part, np.repeat(picks.text[on], sizes), place)
-        return [keys, marks, _long(picks.hashes(place, place + half)),
-                _long(picks.hashes(place + half, place + length))]
+        head, tail = picks.hashes(place, place + half), picks.hashes(place + half, place + length)
+        return np.repeat(picks.text[on], sizes), place, mixed(head * np.uint64(3) + tail)
+
+    once = _scan(rows, "rank bigint", lambda batch, part: [_long(ranks(batch, part)[2])])
+    twice = once.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
+    shared = share(bit_table.build(stored(twice), filter_bytes))
+
+    def starts(batch, part):
+        text, place, rank = ranks(batch, part)
+        on = np.flatnonzero(shared.value.has(rank))
+        return [*_marks(batch, part, text[on], place[on]), _long(rank[on])]
 
-    ranked = checkpointed(_scan(rows, f"key {kind}, mark bigint, head bigint, tail bigint", starts))
-    earliest = (ranked.groupBy("head", "tail").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1"))
+    ranked = stored(_scan(rows, f"key {kind}, mark bigint, rank bigint", starts))
+    earliest = ranked.groupBy("rank").agg(F.min(order).alias("first"))
     others = (ranked.alias("a").join(earliest.alias("f"), F.expr(
-        "a.head = f.head and a.tail = f.tail and not (a.key <=> f.first.key and a.mark = f.first.mark)"))
+        "a.rank = f.rank and not (a.key <=> f.first.key and a.mark = f.first.mark)"))
         .select("a.key", "a.mark", F.lit(0).alias("more")))
     offset = F.col("mark").bitwiseAND(F.lit(int(_OFFSET)))
     return copies.unionByName(others).select(

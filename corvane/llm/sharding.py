@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corvane.session import checkpointed
+from corvane.llm.text import stored
 
 BUNDLES = 4096
 UNITS_PER_SHARD = 64
@@ -46,7 +46,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
     spark = docs.sparkSession
     raw = F.coalesce(docs[text], F.lit(""))
     tokens = F.regexp_count(raw, F.lit("[^ \\t-\\r]+")) if tokens is None else F.coalesce(tokens, F.lit(0))
-    rows = checkpointed(docs.select(
+    rows = stored(docs.select(
         docs[key].alias("key"), (F.octet_length(raw) + 1).cast("long").alias("size"),
         F.crc32(F.encode(raw, "utf-8")).alias("text_crc32"), tokens.cast("long").alias("tokens"),
         F.xxhash64(raw).alias("group"), F.monotonically_increasing_id().alias("row")))

@@ -22,10 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvane.llm.text import SubstringHashes, mixed, text_slices, text_tag
+from corvane.llm.text import SubstringHashes, mixed, stored, text_slices, text_tag
 from corvane.llm.words import words_of
 from corvane.operators.graph import weakly_connected_components
-from corvane.session import checkpointed
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -198,8 +197,8 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``text_tag`` of a text.
     """
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"), text_tag(docs[text]).alias("tag"))
-    known = checkpointed(texts.groupBy("tag").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")))
-    signed = checkpointed(texts.select("tag", "text").mapInArrow(
+    known = stored(texts.groupBy("tag").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")))
+    signed = stored(texts.select("tag", "text").mapInArrow(
         _sign, "tag bigint, signature binary, bands array<bigint>").dropDuplicates(["tag"]))
 
     members = signed.select("tag", F.posexplode("bands").alias("band", "bucket"))
@@ -217,7 +216,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .join(known, "tag"))
     size = docs.agg(F.sum(F.octet_length(text)).alias("n")).first().n or 0
     bundles = 1 + int(size) // CELL_BYTES
-    pairs = checkpointed(
+    pairs = stored(
         placed.alias("p").join(texts.alias("t"), F.expr("p.tag = t.tag and p.key <=> t.key"))
         .select("p.tag", "bucket", "band", "block", "across", "signature", "copies", "text",
                 F.coalesce("tile", F.expr(f"pmod(xxhash64(bucket), {bundles})")).alias("cell"))

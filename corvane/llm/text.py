@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corvane.session import work_dir
+
 SLICE_BYTES = 4 << 20
 CACHE_ENTRIES = 1_000_000
 CACHED_CHARS = 32
@@ -124,6 +126,14 @@ def text_tag(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared work folder and read it back.
+    Columnar files take less room there than a checkpoint's rows."""
+    path = work_dir(df.sparkSession, "corpus-step")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_struct(docs: DataFrame, name: str, kind: T.StructType, fill) -> DataFrame:
     """Append a struct column made by ``fill(batch) -> pyarrow array``; a
     column of that name is replaced, all others are carried along."""
