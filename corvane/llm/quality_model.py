@@ -30,7 +30,6 @@ LEAST_COUNT = 5
 TABLE_WORDS = 1 << 15
 HIDDEN = 32
 EPOCHS = 60
-SLICE_BYTES = 1 << 20
 
 
 def index_vectors(hashes: np.ndarray) -> np.ndarray:
@@ -99,7 +98,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _word_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Frequent words and shapes of the sample, with context vectors of
     length one; the last vector is for all other words."""
-    parts = [_tokens(part) for part in text_slices(texts, SLICE_BYTES)]
+    parts = [_tokens(part) for part in text_slices(texts)]
     found, counts = np.unique(np.concatenate([x for w, s, _ in parts for x in (w, s)]), return_counts=True)
     often = np.sort(np.argsort(-counts, kind="stable")[:TABLE_WORDS])
     words = found[often[counts[often] >= LEAST_COUNT]]
@@ -130,7 +129,7 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> QualityModel:
         return QualityModel(np.zeros(1, np.uint64), np.zeros((2, DIMENSIONS), np.float32), rate=rate)
     random = np.random.default_rng(seed)
     model = QualityModel(*_word_table(texts), rate=rate)
-    x = np.concatenate([model.features(part) for part in text_slices(texts, SLICE_BYTES)])
+    x = np.concatenate([model.features(part) for part in text_slices(texts)])
     y = labels.astype(float)
     held = np.arange(len(y)) % 5 == 0
     model = replace(model, mean=x[~held].mean(axis=0), spread=x[~held].std(axis=0) + 1e-3)
@@ -190,7 +189,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, key: str
 
     def run(batches):
         for batch in batches:
-            for part in text_slices(batch.column(1), SLICE_BYTES):
+            for part in text_slices(batch.column(1)):
                 score = model.value.score(part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, len(part)), pa.array(score),

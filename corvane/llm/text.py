@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from corvane.session import work_dir
 
-SLICE_BYTES = 4 << 20
-CACHE_ENTRIES = 1_000_000
+SLICE_BYTES = 1 << 20
+CACHE_ENTRIES = 500_000
 CACHED_CHARS = 32
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
