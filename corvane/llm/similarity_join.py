@@ -33,7 +33,7 @@ BAND = 4
 STEP = 16
 TOLERANCE = 1e-7
 TILE_ROWS = 512
-CELL_BYTES = 4 << 20
+CELL_BYTES = 2 << 20
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 

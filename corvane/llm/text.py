@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from corvane.session import work_dir
 
-SLICE_BYTES = 1 << 20
-CACHE_ENTRIES = 500_000
+SLICE_BYTES = 1 << 19
+CACHE_ENTRIES = 100_000
 CACHED_CHARS = 32
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -84,14 +84,17 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@functools.lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _INVERSE):
-        steps = np.full(1 << bits, base, np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps))
-    return out[0], out[1]
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers_to(n: int) -> list[np.ndarray]:
+    """Powers 0 to n at least of the base and of its inverse, kept for reuse."""
+    if len(_powers[0]) <= n:
+        for k, base in enumerate((_BASE, _INVERSE)):
+            steps = np.full((n >> 16) + 1 << 16, base, np.uint64)
+            steps[0] = 1
+            _powers[k] = np.cumprod(steps)
+    return _powers
 
 
 class SubstringHashes:
@@ -102,7 +105,7 @@ class SubstringHashes:
     """
 
     def __init__(self, codes: np.ndarray):
-        up, self._down = _powers(max(16, int(len(codes) + 1).bit_length()))
+        up, self._down = _powers_to(len(codes))
         self._sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * up[:len(codes)], out=self._sums[1:])
 
