@@ -270,7 +270,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
             .select("a", F.col("m").alias("b")).distinct())
 
 
-def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node, links taken both ways; labelled by the
     smallest node name in it.
 
@@ -282,7 +282,7 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> Data
     nodes = graph_nodes_of(edges.select("src", "dst"))
     pairs = _cut(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
                  .filter(F.col("a") != F.col("b")).distinct())
-    for _ in range(max_rounds):
+    while True:
         nxt = _cut(_small_star(_large_star(pairs)))
         unchanged = (nxt.count() == pairs.count()
                      and nxt.join(pairs, ["a", "b"], "left_anti").isEmpty())
@@ -364,7 +364,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
 
 
 def link_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-                  max_iter: int = 300, unroll: int = 10) -> DataFrame:
+                  unroll: int = 10) -> DataFrame:
     """PageRank over the distinct links with src <> dst.
 
     Rank mass of nodes without out-links is spread evenly over all nodes,
@@ -397,14 +397,12 @@ def link_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
                 .agg((F.lit(teleport) + F.sum(F.col("y") * F.col("_share"))).alias("y")))
 
     state = _cut(nodes.select("node", F.lit(1.0 / n).alias("y")))
-    done = 0
-    while done < max_iter:
+    while True:
         block = state
         for _ in range(unroll):
             block = step(block)
         # The change over a whole block bounds the change of its last round.
         block = _cut(block.join(state.withColumnRenamed("y", "_start"), "node"))
-        done += unroll
         moved = block.agg(F.max(F.abs(F.col("y") - F.col("_start")) / F.col("y"))).first()[0]
         state = block.drop("_start")
         if moved is None or moved < tol:

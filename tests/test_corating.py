@@ -1,3 +1,4 @@
+import os
 import random
 
 import pytest
@@ -145,19 +146,21 @@ def test_user_pair_overlap_prefix_filter_is_exact(spark):
 def test_text_files_read_with_exact_line_numbers(spark, scratch):
     from corvane.sources.text_lines import read_text_lines
     lines = [f"u{i % 7}::{i % 13:07d}::{1 + i % 10}" for i in range(3000)]
-    with open(f"{scratch}/ratings_a.dat", "w") as f:
+    for day in ("day1", "day2"):
+        os.mkdir(f"{scratch}/{day}")
+    with open(f"{scratch}/day1/ratings.dat", "w") as f:
         f.write("\n".join(lines) + "\n")
-    with open(f"{scratch}/ratings_b.dat", "w") as f:
+    with open(f"{scratch}/day2/ratings.dat", "w") as f:
         f.write("x::1::2\n\ny::2::3")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        df = read_text_lines(spark, [f"{scratch}/ratings_a.dat", f"{scratch}/ratings_b.dat"])
+        df = read_text_lines(spark, [f"{scratch}/day1/ratings.dat", f"{scratch}/day2/ratings.dat"])
         assert df.rdd.getNumPartitions() > 3
-        got = {(r.file, r.line_no): r.line for r in df.collect()}
+        got = {(r.file.split(scratch + "/")[-1], r.line_no): r.line for r in df.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    want = {("ratings_a.dat", i + 1): l for i, l in enumerate(lines)}
-    want.update({("ratings_b.dat", 1): "x::1::2", ("ratings_b.dat", 2): "", ("ratings_b.dat", 3): "y::2::3"})
+    want = {("day1/ratings.dat", i + 1): l for i, l in enumerate(lines)}
+    want.update({("day2/ratings.dat", 1): "x::1::2", ("day2/ratings.dat", 2): "", ("day2/ratings.dat", 3): "y::2::3"})
     assert got == want
 
 

@@ -142,7 +142,7 @@ def test_edge_text_files(spark, scratch):
     # Made-up graph file: a header line and one bad weight among valid edges.
     with open(f"{scratch}/graph_000001.csv", "w") as f:
         f.write("src,dst,weight\nN0,N1,4\nN1,N2,-2\nN2,N0,x\n")
-    got = sorted((r.src, r.dst, r.weight) for r in read_edges(spark, f"{scratch}/graph_000001.csv").collect())
+    got = sorted((r.src, r.dst, r.weight) for r in read_edges(spark, f"{scratch}/graph_000001.csv", on_error="drop").collect())
     assert got == [("N0", "N1", 4), ("N1", "N2", -2)]
     with pytest.raises(Exception, match="invalid edge line"):
-        read_edges(spark, f"{scratch}/graph_000001.csv", on_error="fail").collect()
+        read_edges(spark, f"{scratch}/graph_000001.csv").collect()

@@ -4,6 +4,8 @@ trips or held-out accuracy on the sf0.01 tables."""
 import collections
 import math
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from corvane.functions.numbers import item_number
@@ -13,7 +15,9 @@ from corvane.operators import learn
 from corvane.operators import names as op
 from corvane.plans.catalog import live_catalog_export
 from corvane.streaming.graph import IncrementalShortestPaths
+from corvane.streaming.state import VersionedTable
 from corvane.tables import DATASET_TABLES
+from tests.conftest import ratings_df
 
 
 def test_strong_components_match_reachability(spark, data_root):
@@ -78,6 +82,28 @@ def test_recommendations_beat_popularity(spark, data_root):
     assert hits >= baseline
 
 
+def test_everyone_gets_ten_recommendations(spark):
+    # Two users rated the 30 most popular items; 40 others are unrated by them.
+    rated = [(u, i) for u in ("a", "b") for i in range(1, 31)] + [(f"u{i}", i) for i in range(31, 71)]
+    recs, _ = learn.recommend_items(ratings_df(spark, [(u, str(i), 5) for u, i in rated]))
+    rows = collections.defaultdict(list)
+    for r in recs.collect():
+        rows[r.user_id].append((r.rank, r.item))
+    assert len(rows) == 42
+    for user, own in rows.items():
+        assert sorted(rank for rank, _ in own) == list(range(1, 11))
+        assert len({item for _, item in own}) == 10 and not any((user, item) in rated[:-40] for _, item in own)
+
+
+def test_missing_state_stops_the_job(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/state", "person_id bigint, name string")
+    assert table.before(0).count() == 0
+    table.write(0, spark.createDataFrame([(1, "x")], "person_id bigint, name string"))
+    assert table.before(1).count() == 1
+    with pytest.raises(AnalysisException):
+        table.before(3)
+
+
 def test_live_catalog_round_trip(spark, data_root):
     data = f"{data_root}/sf0.001"
     got = live_catalog_export(spark, data)
