@@ -238,10 +238,10 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
 
     counts = stored(count_words(learnt))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(table_words).toPandas().sort_values(
-        "word", key=lambda w: w.to_numpy().view(np.uint64))
-    words = WordTable(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64),
-                      total.tokens, total.distinct)
+    top = counts.orderBy(F.desc("n"), "word").limit(table_words).toArrow()
+    hashes = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    words = WordTable(hashes[order], top["n"].to_numpy()[order], total.tokens, total.distinct)
     table = context.broadcast(words)
 
     count = 1 + (total.tokens * BITS_PER_TOKEN >> SEGMENT_BITS)
