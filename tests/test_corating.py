@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corvane.operators import corating as co
 from corvane.operators.pairs import group_pairs
@@ -187,3 +188,36 @@ def test_support_with_a_user_holding_a_third_of_rows(spark):
     ui = co.user_item_sets(r).select("item", "user_id")
     cand = co.overlap_candidates(ui, "item", "user_id", 3)
     assert cand.count() < 300 * 299 // 2 // 10
+
+
+def test_similarity_of_hand_worked_pairs(spark):
+    # Items 1 and 2 share users a, b and c with ratings (1,2), (2,4), (3,6);
+    # the later rating of a user counts.  Item 3 shares two users with both,
+    # and its ratings are all equal.
+    triples = [("a", "1", 9), ("a", "1", 1), ("a", "2", 2), ("b", "1", 2), ("b", "02", 4), ("c", "1", 3),
+               ("c", "2", 6), ("d", "2", 7), ("a", "3", 5), ("b", "3", 5), ("e", "3", 5)]
+    r = ratings_df(spark, triples)
+    cosine = {(x.item1, x.item2): (x.n_users, round(x.cosine, 9))
+              for x in co.item_cosine_similarity(r, min_users=2).collect()}
+    assert cosine == {(1, 2): (3, 1.0), (1, 3): (2, round(15 / (5 * 50) ** 0.5, 9)),
+                      (2, 3): (2, round(30 / (20 * 50) ** 0.5, 9))}
+    pearson = {(x.item1, x.item2): x.pearson for x in co.item_pearson_similarity(r, min_users=2).collect()}
+    assert pearson == {(1, 2): pytest.approx(1.0), (1, 3): None, (2, 3): None}
+    assert [tuple(x) for x in co.item_pair_support(r, min_users=3).collect()] == [(1, 2, 3)]
+
+
+@pytest.mark.parametrize("least", [1, 2, 4, 7])
+def test_overlap_sums_equal_plain_sums(spark, least):
+    rnd = random.Random(least)
+    rows = [(k, m, rnd.randint(1, 9)) for k in range(25) for m in rnd.sample(range(30), rnd.randint(1, 20))]
+    got = co.overlap_sums(spark.createDataFrame(rows, "k bigint, m bigint, v bigint"), "k", "m", least, ["v"],
+                          {"first": F.col("v1"), "both": F.col("v1") * F.col("v2")}).collect()
+    sets = {k: {m: v for x, m, v in rows if x == k} for k in range(25)}
+    want = []
+    for a in range(25):
+        for b in range(a + 1, 25):
+            both = sets[a].keys() & sets[b].keys()
+            if len(both) >= least:
+                want.append((a, b, len(both), sum(sets[a][m] for m in both),
+                             sum(sets[a][m] * sets[b][m] for m in both)))
+    assert sorted(tuple(x) for x in got) == want
