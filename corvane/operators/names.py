@@ -69,29 +69,39 @@ def display_names(people: DataFrame) -> DataFrame:
                          nm.display_of(nm.family_of(raw), nm.given_of(raw)).alias("display"))
 
 
-def name_predicate(op: str, family: str, given: str) -> Column:
-    """``(family, given) <op> (lit family, lit given)`` on the leaf columns.
+def compare_names_by(op: str, left: tuple[Column, Column], right: tuple[Column, Column]) -> Column:
+    """``left <op> right`` for two names given as (family, given) columns.
+    Null if a part that decides is null.
 
-    Written on the two leaf columns rather than a struct, so that against a
-    stored (family, given) table the bounds reach the Parquet scan as
-    pushed filters on ``family``."""
-    f, g = F.col("family"), F.col("given")
-    lf, lg = F.lit(family), F.lit(given)
+    Written on the leaf columns rather than a struct, so that bounds on a
+    stored (family, given) table reach the Parquet scan as pushed filters."""
+    (f, g), (of, og) = left, right
     if op == "=":
-        return (f == lf) & (g == lg)
+        return (f == of) & (g == og)
     if op == "<>":
-        return (f != lf) | (g != lg)
+        return (f != of) | (g != og)
     if op == "<":
-        return (f < lf) | ((f == lf) & (g < lg))
+        return (f < of) | ((f == of) & (g < og))
     if op == "<=":
-        return (f < lf) | ((f == lf) & (g <= lg))
+        return (f < of) | ((f == of) & (g <= og))
     if op == ">":
-        return (f > lf) | ((f == lf) & (g > lg))
+        return (f > of) | ((f == of) & (g > og))
     if op == ">=":
-        return (f > lf) | ((f == lf) & (g >= lg))
+        return (f > of) | ((f == of) & (g >= og))
     raise ValueError(f"comparison must be one of {COMPARISONS}, not {op!r}")
 
 
+def name_predicate(op: str, family: str, given: str) -> Column:
+    """``(family, given) <op>`` a literal name."""
+    return compare_names_by(op, (F.col("family"), F.col("given")), (F.lit(family), F.lit(given)))
+
+
+def raw_name_predicate(op: str, left: str, right: str) -> Column:
+    """``left <op> right`` for two columns of raw names; null unless both are
+    valid."""
+    return compare_names_by(op, *((nm.family_of(F.col(c)), nm.given_of(F.col(c))) for c in (left, right)))
+
+
 def filter_by_name(named: DataFrame, op: str, family: str, given: str) -> DataFrame:
     """Rows whose (family, given) name compares ``op`` against a literal."""
     return named.filter(name_predicate(op, family, given))
@@ -105,16 +115,18 @@ def filter_by_name_range(people: DataFrame, lower: tuple[str, str],
     return v.select("person_id", "updated_at", "family", "given")
 
 
-def sort_by_name_topk(people: DataFrame, k: int = 100) -> DataFrame:
-    """The first k distinct valid rows in name order, then person, time.
+def sort_by_name_topk(people: DataFrame, k: int = 100, descending: bool = False) -> DataFrame:
+    """The first k distinct valid rows in name order (or its reverse), then
+    by person and time.
 
     ``orderBy().limit()`` plans a top-k: each task keeps its own k best
     rows and only those reach the final merge."""
     v = valid_names(people.dropDuplicates())
-    top = v.orderBy("family", "given", "person_id", "updated_at").limit(k)
-    w = Window.orderBy("family", "given", "person_id", "updated_at")
-    return top.select(F.row_number().over(w).cast("int").alias("position"),
-                      "person_id", "updated_at", "family", "given")
+    names = [F.col(c).desc() if descending else F.col(c).asc() for c in ("family", "given")]
+    order = [*names, "person_id", "updated_at"]
+    return v.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+        "person_id", "updated_at", "family", "given")
 
 
 def group_by_name(people: DataFrame) -> DataFrame:
@@ -124,14 +136,18 @@ def group_by_name(people: DataFrame) -> DataFrame:
         F.count_distinct("raw_name").alias("n_spellings"))
 
 
-def join_on_name(people: DataFrame, watchlist: DataFrame) -> DataFrame:
+def join_on_name(people: DataFrame, watchlist: DataFrame, how: str = "inner") -> DataFrame:
     """Person and watch-list rows that carry the same name.
 
-    Both sides are reduced to distinct (id, family, given) before the join,
-    so repeated versions of a person do not multiply the matches."""
+    ``how`` is any equi-join type of Spark; ``left_semi`` and ``left_anti``
+    return the persons with and without an entry, without ``entry_id``.  Rows
+    without a valid name take no part.  Both sides are reduced to distinct
+    (id, family, given) before the join, so repeated versions of a person do
+    not multiply the matches."""
     p = valid_names(people).select("person_id", "family", "given").distinct()
     w = valid_names(watchlist).select("entry_id", "family", "given").distinct()
-    return p.join(w, ["family", "given"]).select("person_id", "entry_id", "family", "given")
+    joined = p.join(w, ["family", "given"], how)
+    return joined.select(*(c for c in ("person_id", "entry_id", "family", "given") if c in joined.columns))
 
 
 def current_versions(people: DataFrame) -> DataFrame:

@@ -68,19 +68,18 @@ def ratings_current_upsert(spark: SparkSession, data_dir: str, n_batches: int =
     """Merge the ratings into the current table in ``n_batches`` slices of
     ingestion time, oldest first, as a scheduled loader would."""
     ratings = read_table(spark, data_dir, "ratings")
-    bounds = ratings.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-    out = work_dir(spark, "ratings_current")
-    current = None
-    if bounds["lo"] is None:
+    first, last = ratings.agg(F.unix_micros(F.min("ingested_at")), F.unix_micros(F.max("ingested_at"))).first()
+    if first is None:
         return rt.current_rating_rows(ratings)
-    lo = bounds["lo"].timestamp()
-    step = (bounds["hi"].timestamp() - lo) / n_batches
-    t = F.unix_micros("ingested_at") / F.lit(1e6)
-    for i in range(n_batches):
-        cond = t >= F.lit(lo + i * step) if i > 0 else F.lit(True)
-        if i < n_batches - 1:
-            cond = cond & (t < F.lit(lo + (i + 1) * step))
-        current = merge_current_ratings(spark, current, ratings.filter(cond), f"{out}/v{i:05d}")
+    out, current = work_dir(spark, "ratings_current"), None
+    # Timestamp constants reach the scan as pushed filters, so a slice skips
+    # the row groups of the others.
+    edges = [F.timestamp_micros(F.lit(first + (last - first) * i // n_batches)) for i in range(1, n_batches)]
+    t = F.col("ingested_at")
+    for i, (start, end) in enumerate(zip([None, *edges], [*edges, None])):
+        own = ratings if start is None else ratings.filter(t >= start)
+        own = own if end is None else own.filter(t < end)
+        current = merge_current_ratings(spark, current, own, f"{out}/v{i:05d}")
     return current
 
 

@@ -9,6 +9,7 @@ machine-local folder on their own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,22 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/corvane-work/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_step(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Where the output of one step of a restartable job lies.
+
+    ``write(path)`` is called only if no earlier attempt at the step has
+    finished.  Every attempt has its own path below ``folder``, so what a
+    stopped attempt left behind is neither read nor overwritten.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    if found:
+        return found[0].getPath().getParent().toString()
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    write(path)
+    return path
+
+
 def checkpointed(df):
     """Materialise ``df`` and cut its lineage in the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)

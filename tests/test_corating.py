@@ -1,5 +1,6 @@
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -221,3 +222,16 @@ def test_overlap_sums_equal_plain_sums(spark, least):
                 want.append((a, b, len(both), sum(sets[a][m] for m in both),
                              sum(sets[a][m] * sets[b][m] for m in both)))
     assert sorted(tuple(x) for x in got) == want
+
+
+def test_report_resumes_from_staged_pairs(spark, scratch):
+    run = run_corating_report(spark, lines_df(spark, ["u\r::1::3", "u\r::2::4"]), f"{scratch}/run")
+    # A user id with a carriage return comes back as it was.
+    lists = spark.read.parquet(run.lists).collect()
+    assert [(r.item1, r.item2, [tuple(x) for x in r.raters]) for r in lists] == [("1", "2", [("u\r", 3, 4)])]
+    # Stopped after phase one: other lines show whether they are parsed again.
+    os.makedirs(f"{scratch}/stopped/lists/left-behind")
+    for step in ("quarantine", "pairs", "spellings"):
+        shutil.copytree(f"{scratch}/run/{step}", f"{scratch}/stopped/{step}")
+    again = run_corating_report(spark, lines_df(spark, ["v::8::1", "v::9::1"]), f"{scratch}/stopped")
+    assert [r.item1 for r in spark.read.parquet(again.lists).collect()] == ["1"]

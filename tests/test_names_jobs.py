@@ -90,3 +90,30 @@ def test_clustered_files_cover_disjoint_ranges(spark, scratch):
     q = t.filter((F.col("family") >= "Famk") & (F.col("family") < "Famm"))
     assert "PushedFilters: [IsNotNull(family), GreaterThanOrEqual(family,Famk)" in \
         q._jdf.queryExecution().executedPlan().toString()
+
+
+def test_comparisons_between_name_columns(spark):
+    rows = [("Ka,Bo", "Ka, Bo"), ("Ka,Al", "Ka,Bo"), ("Mo,Al", "Ka,Bo"), ("Ka", "Ka,Bo"), (None, "Ka,Bo")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    want = {"=": [True, False, False], "<>": [False, True, True], "<": [False, True, False],
+            "<=": [True, True, False], ">": [False, False, True], ">=": [True, False, True]}
+    got = df.select(*(op.raw_name_predicate(o, "a", "b").alias(o) for o in op.COMPARISONS)).collect()
+    for o in op.COMPARISONS:
+        assert [r[o] for r in got] == want[o] + [None, None]
+
+
+def test_join_types_on_names(spark):
+    p = people(spark, [(1, "Tor,Ana", "web", 0), (1, "Tor, Ana", "web", 1), (2, "Lee,Ko", None, 0), (3, "bad", None, 0)])
+    w = spark.createDataFrame([(7, "Tor, Ana"), (8, "Zed,Bo")], "entry_id bigint, raw_name string")
+    rows = lambda how: sorted(tuple(r) for r in op.join_on_name(p, w, how).collect())
+    assert rows("inner") == [(1, 7, "Tor", "Ana")]
+    assert rows("left") == [(1, 7, "Tor", "Ana"), (2, None, "Lee", "Ko")]
+    assert rows("left_semi") == [(1, "Tor", "Ana")]
+    assert rows("left_anti") == [(2, "Lee", "Ko")]
+
+
+def test_name_order_both_ways(spark):
+    p = people(spark, [(1, "Ka,Bo", None, 0), (2, "Ka,Al", None, 0), (3, "Mo,Al", None, 0), (4, "Ka,Bo", None, 0)])
+    ids = lambda **options: [r.person_id for r in op.sort_by_name_topk(p, 3, **options).orderBy("position").collect()]
+    assert ids() == [2, 1, 4]
+    assert ids(descending=True) == [3, 1, 4]
