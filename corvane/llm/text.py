@@ -31,16 +31,20 @@ class PieceCache(dict):
     """Results by short string, kept by a Python worker from task to task and
     emptied when full."""
 
+    def __init__(self, entries: int = CACHE_ENTRIES):
+        super().__init__()
+        self._entries = entries
+
     def learn(self, pieces, results) -> None:
-        if len(self) > CACHE_ENTRIES:
+        if len(self) > self._entries:
             self.clear()
         self.update((p, r) for p, r in zip(pieces, results) if len(p) <= CACHED_CHARS)
 
 
 @functools.lru_cache(maxsize=1)
-def worker_cache(purpose: str, vocabulary: int) -> PieceCache:
+def worker_cache(purpose: str, vocabulary: int, entries: int = CACHE_ENTRIES) -> PieceCache:
     """The worker's cache for one purpose and vocabulary (by its hash)."""
-    return PieceCache()
+    return PieceCache(entries)
 
 
 @dataclass

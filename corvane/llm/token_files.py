@@ -29,20 +29,56 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from corvane.llm.text import text_tag, worker_cache
 
+KNOWN_WORDS = 300_000
 SPACES = re.compile(r"[^ \n]+")
+WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LETTERS = "a-zß-öø-ÿ"
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^0-9{LETTERS}]+")
 
 
 class WordEncoder:
     """Ids of whole texts from a tokenizer that drops white space and never
-    merges across it, so every word can be encoded once and remembered."""
+    merges across it, so every word can be encoded once and remembered.
+
+    The tokenizer writes words in lower case and cuts them where letters,
+    digits and symbols meet.  Words of western letters are cut here, so a rare
+    word costs one call of the vocabulary's merges for each piece that is new.
+    All others, and those that may hold a special token, take the tokenizer's
+    own way.
+    """
 
     def __init__(self, tokenizer_json: str, width: int):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._merges = self._tokenizer.model.tokenize
         self._type = np.dtype(f"<u{width}")
-        self._cache = worker_cache(f"ids of {width} bytes", zlib.crc32(tokenizer_json.encode()))
+        self._cache = worker_cache(f"ids of {width} bytes", zlib.crc32(tokenizer_json.encode()),
+                                   KNOWN_WORDS)
+        self._packed = [i.to_bytes(width, "little") for i in range(self._tokenizer.get_vocab_size())]
+        in_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._written = {c: in_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+
+    def _by_piece(self, word: str) -> bytes:
+        out = []
+        for piece in PIECES.findall(word.lower()):
+            own = self._cache.get(piece)
+            if own is None:
+                own = b"".join([self._packed[t.id] for t in self._merges(piece.translate(self._written))])
+                self._cache.learn([piece], [own])
+            out.append(own)
+        return b"".join(out)
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        out = [self._by_piece(w) if WESTERN.fullmatch(w) and "<|" not in w else None for w in words]
+        others = [i for i, own in enumerate(out) if own is None]
+        if others:
+            found = self._tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+            for i, own in zip(others, found):
+                out[i] = np.array(own.ids, self._type).tobytes()
+        return out
 
     def __call__(self, text: str) -> bytes:
         words = SPACES.findall(text)
@@ -50,8 +86,7 @@ class WordEncoder:
         missing = [i for i, own in enumerate(ids) if own is None]
         if missing:
             new = [words[i] for i in missing]
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            coded = [np.array(e.ids, self._type).tobytes() for e in found]
+            coded = self._encoded(new)
             for i, own in zip(missing, coded):
                 ids[i] = own
             self._cache.learn(new, coded)
