@@ -35,9 +35,9 @@ from corvane.llm.text import text_tag, worker_cache
 
 KNOWN_WORDS = 300_000
 SPACES = re.compile(r"[^ \n]+")
-WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+WESTERN = re.compile("[ -~\nÀ-ÖØ-öø-ÿ]+")
 LETTERS = "a-zß-öø-ÿ"
-PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^0-9{LETTERS}]+")
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^ \\n0-9{LETTERS}]+")
 
 
 class WordEncoder:
@@ -45,10 +45,9 @@ class WordEncoder:
     merges across it, so every word can be encoded once and remembered.
 
     The tokenizer writes words in lower case and cuts them where letters,
-    digits and symbols meet.  Words of western letters are cut here, so a rare
-    word costs one call of the vocabulary's merges for each piece that is new.
-    All others, and those that may hold a special token, take the tokenizer's
-    own way.
+    digits and symbols meet.  Texts in western letters are cut here, so each
+    new piece costs no more than the vocabulary's merges.  All others, and
+    those that may hold a special token, take the tokenizer's own way.
     """
 
     def __init__(self, tokenizer_json: str, width: int):
@@ -61,32 +60,24 @@ class WordEncoder:
         in_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self._written = {c: in_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
 
-    def _by_piece(self, word: str) -> bytes:
-        out = []
-        for piece in PIECES.findall(word.lower()):
-            own = self._cache.get(piece)
-            if own is None:
-                own = b"".join([self._packed[t.id] for t in self._merges(piece.translate(self._written))])
-                self._cache.learn([piece], [own])
-            out.append(own)
-        return b"".join(out)
+    def _merged(self, pieces: list[str]) -> list[bytes]:
+        return [b"".join([self._packed[t.id] for t in self._merges(
+            p if p.isascii() else p.translate(self._written))]) for p in pieces]
 
     def _encoded(self, words: list[str]) -> list[bytes]:
-        out = [self._by_piece(w) if WESTERN.fullmatch(w) and "<|" not in w else None for w in words]
-        others = [i for i, own in enumerate(out) if own is None]
-        if others:
-            found = self._tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
-            for i, own in zip(others, found):
-                out[i] = np.array(own.ids, self._type).tobytes()
-        return out
+        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(own.ids, self._type).tobytes() for own in found]
 
     def __call__(self, text: str) -> bytes:
-        words = SPACES.findall(text)
+        if WESTERN.fullmatch(text) and "<|" not in text:
+            words, encode = PIECES.findall(text.lower()), self._merged
+        else:
+            words, encode = SPACES.findall(text), self._encoded
         ids = list(map(self._cache.get, words))
         missing = [i for i, own in enumerate(ids) if own is None]
         if missing:
             new = [words[i] for i in missing]
-            coded = self._encoded(new)
+            coded = encode(new)
             for i, own in zip(missing, coded):
                 ids[i] = own
             self._cache.learn(new, coded)
