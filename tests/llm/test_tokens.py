@@ -76,3 +76,19 @@ def test_token_files_of_an_empty_table(spark, docs, scratch):
 def test_token_ids_must_fit(docs, scratch):
     with pytest.raises(ValueError, match="more than 1 bytes"):
         token_files.write_tokens(docs, path("word_bpe_49k.json"), f"{scratch}/small", end_id=2, width=1)
+
+
+def test_word_ids_equal_the_library():
+    """Western texts are cut here, all others by the library; made-up strings."""
+    file = path("word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as f:
+        encode = token_files.WordEncoder(f.read(), 2)
+    draw = random.Random(8)
+    western = [*"abzAZ019'`.,#<|>&ßÀÿéÉ \n", "'s", "'ll", "'RE", "Str", "ing"]
+    others = [*western, *"’×÷ªµİΣς中́\x1c\x85\t\x00​", "<|endoftext|>"]
+    for letters in (western, others):
+        for _ in range(2000):
+            text = "".join(draw.choice(letters) for _ in range(draw.randint(0, 14)))
+            ids = library.encode(text, add_special_tokens=False).ids
+            assert encode(text) == b"".join(i.to_bytes(2, "little") for i in ids)
