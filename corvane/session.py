@@ -2,8 +2,8 @@
 
 Jobs that stage, quarantine or checkpoint data write below the folder that
 the cluster names in ``spark.checkpoint.dir``; that folder is shared by all
-executors and survives the loss of any of them.  Jobs never pick a
-machine-local folder on their own.
+executors and survives the loss of any of them.  On a cluster, jobs never
+pick a machine-local folder on their own.
 """
 
 from __future__ import annotations
