@@ -174,3 +174,68 @@ def export_session_catalog(spark: SparkSession, databases: list[str] | None = No
     columns = spark.createDataFrame(
         col_rows, "table_id bigint, column_name string, ordinal int, type_name string, is_dropped boolean")
     return namespaces, tables, columns
+
+
+def _exact_text(name: str, kind: T.DataType):
+    """Text that two values of one type share only if they are equal."""
+    column = F.col(f"`{name}`")
+    if isinstance(kind, T.TimestampType):
+        column = F.unix_micros(column)
+    return F.base64(column) if isinstance(kind, T.BinaryType) else column.cast("string")
+
+
+def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, ordinal, type_name, value, n): how many rows
+    of each column hold each value, null included.
+
+    Each table is read once, and equal values are counted before they are
+    shuffled.  A null with count 0 stands for every column, so those of empty
+    tables are there too.  Meant for columns of plain, not nested, types.
+    """
+    parts = []
+    for name, df in tables.items():
+        cells = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), _exact_text(f.name, f.dataType).alias("value"))
+                          for i, f in enumerate(df.schema.fields)])
+        counts = (df.select(F.inline(cells)).groupBy("ordinal", "value").agg(F.count(F.lit(1)).alias("n")))
+        columns = df.sparkSession.createDataFrame(
+            [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
+            "ordinal int, column_name string, type_name string")
+        every = columns.select("ordinal", F.lit(None).cast("string").alias("value"),
+                               F.lit(0).cast("bigint").alias("n"))
+        parts.append(counts.unionByName(every).join(F.broadcast(columns), "ordinal").select(
+            F.lit(name).alias("table_name"), "column_name", "ordinal", "type_name", "value", "n"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def column_profile(counts: DataFrame) -> DataFrame:
+    """Rows, nulls, distinct values and the most frequent value's rows of every
+    column of ``value_counts``, and whether it holds every value once."""
+    known = F.col("value").isNotNull()
+    zero = F.lit(0).cast("bigint")
+    g = counts.groupBy("table_name", "column_name", "ordinal").agg(
+        F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(~known, F.col("n"))), zero).alias("n_null"),
+        F.count("value").alias("n_distinct"), F.coalesce(F.max(F.when(known, F.col("n"))), zero).alias("n_top"))
+    return g.withColumn("is_key", (F.col("n_null") == 0) & (F.col("n_distinct") == F.col("n_rows")))
+
+
+def foreign_key_candidates(counts: DataFrame) -> DataFrame:
+    """Columns whose values occur in a key column of the same type, with the
+    rows that would break the reference.
+
+    ``counts`` comes from ``value_counts`` and is used several times: store it
+    first.  A value meets each key column at most once, so the join makes no
+    more rows than values times key columns.
+    """
+    profile = column_profile(counts)
+    keys = profile.filter(F.col("is_key") & (F.col("n_rows") > 0)).select("table_name", "column_name")
+    values = counts.filter(F.col("value").isNotNull())
+    parents = values.join(F.broadcast(keys), ["table_name", "column_name"]).select(
+        F.col("table_name").alias("parent_table"), F.col("column_name").alias("parent_column"), "type_name", "value")
+    found = (values.join(parents, ["type_name", "value"])
+             .filter((F.col("table_name") != F.col("parent_table")) | (F.col("column_name") != F.col("parent_column")))
+             .groupBy("table_name", "column_name", "parent_table", "parent_column")
+             .agg(F.count(F.lit(1)).alias("n_matched"), F.sum("n").alias("_rows")))
+    return found.join(F.broadcast(profile), ["table_name", "column_name"]).select(
+        F.col("table_name").alias("child_table"), F.col("column_name").alias("child_column"),
+        "parent_table", "parent_column", F.col("n_distinct").alias("n_values"), "n_matched",
+        (F.col("n_rows") - F.col("n_null") - F.col("_rows")).alias("n_orphan_rows"))

@@ -471,3 +471,37 @@ def path_tree(dist: DataFrame) -> DataFrame:
     of nodes rather than with the total length of all routes."""
     return dist.filter(F.col("cost").isNotNull()).select(
         "node", F.when(F.col("hops") > 0, F.element_at("path", -2)).alias("parent"), "cost", "hops")
+
+
+def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
+    """The lightest set of undirected links that connects what all links do.
+
+    Rows without a weight and loops are ignored.  Links rank by weight, then
+    by their two node names, which makes the forest unique.  In each round
+    every part of the network takes its first link to another part (Boruvka);
+    joined parts become one, and of the links between two parts only the
+    first is kept.  At least half of the parts vanish per round.
+    """
+    link = F.struct("weight", "node1", "node2")
+
+    def first_links(ends: DataFrame) -> DataFrame:
+        a, b = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        return _cut(ends.filter(F.col("a") != F.col("b")).groupBy(a, b).agg(F.min("link").alias("link")))
+
+    links = first_links(edges.filter(F.col("weight").isNotNull())
+                        .select(F.least("src", "dst").alias("node1"), F.greatest("src", "dst").alias("node2"), "weight")
+                        .select(F.col("node1").alias("a"), F.col("node2").alias("b"), link.alias("link")))
+    forest = links.select("link.node1", "link.node2", "link.weight").limit(0)
+    while not links.isEmpty():
+        ends = links.select("a", "link", "b").unionByName(
+            links.select(F.col("b").alias("a"), "link", F.col("a").alias("b")))
+        taken = _cut(ends.groupBy("a").agg(F.min(F.struct("link", "b")).alias("_t"))
+                     .select("a", "_t.b", "_t.link"))
+        forest = forest.unionByName(taken.select("link.node1", "link.node2", "link.weight"))
+        parts = _cut(weakly_connected_components(taken.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+                     .select("node", "component"))
+        links = first_links(
+            links.join(parts.toDF("a", "_a"), "a").join(parts.toDF("b", "_b"), "b")
+            .select(F.col("_a").alias("a"), F.col("_b").alias("b"), "link"))
+    # Two parts may take the same link.
+    return forest.distinct()

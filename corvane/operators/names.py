@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvane.functions import names as nm
+from corvane.operators.ordering import with_neighbours
 
 COMPARISONS = ("<", "<=", "=", "<>", ">", ">=")
 
@@ -295,3 +296,34 @@ def approx_distinct_names(people: DataFrame, rsd: float = 0.01) -> DataFrame:
                                F.grouping_id().alias("_g"))
     return g.select(F.when(F.col("_g") == 0, F.col("source")).alias("source"),
                     (F.col("_g") == 1).alias("is_total"), "approx_names")
+
+
+def _active_entries(watchlist: DataFrame) -> DataFrame:
+    return valid_names(watchlist.filter(F.col("removed_at").isNull())).select("entry_id", "family", "given")
+
+
+def watchlist_reconciliation(people: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every name that people now carry or that an active entry lists, with
+    the number of both and the side or sides it stands on."""
+    carried = valid_names(current_versions(people)).select(
+        "family", "given", F.lit(1).alias("_person"), F.lit(0).alias("_entry"))
+    listed = _active_entries(watchlist).select(
+        "family", "given", F.lit(0).alias("_person"), F.lit(1).alias("_entry"))
+    names = carried.unionByName(listed).groupBy("family", "given").agg(
+        F.sum("_person").alias("n_persons"), F.sum("_entry").alias("n_entries"))
+    return names.withColumn("status", F.when(F.col("n_entries") == 0, "people_only")
+                            .when(F.col("n_persons") == 0, "list_only").otherwise("both"))
+
+
+def watchlist_name_neighbours(people: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """For every active entry with a valid name: how many people ever carried
+    that name, and the nearest other people's names below and above it."""
+    entries = _active_entries(watchlist)
+    names = (valid_names(people).select("family", "given", "person_id")
+             .unionByName(entries.select("family", "given", F.lit(None).cast("bigint").alias("person_id")))
+             .groupBy("family", "given").agg(F.count_distinct("person_id").alias("n_same")))
+    name = nm.canonical_of(F.col("family"), F.col("given"))
+    placed = with_neighbours(names, ["family", "given"], F.when(F.col("n_same") > 0, name))
+    return entries.join(placed, ["family", "given"]).select(
+        "entry_id", name.alias("name"), "n_same", F.col("before").alias("previous_name"),
+        F.col("after").alias("next_name"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvane.session import checkpointed
@@ -26,3 +26,30 @@ def ordered_positions(df: DataFrame, order: list) -> DataFrame:
     return (s.join(F.broadcast(offsets), part == F.col("_p"))
             .withColumn("position", F.col("_before") + F.col("_id") - F.col("_first") + 1)
             .drop("_id", "_p", "_first", "_before"))
+
+
+def with_neighbours(df: DataFrame, order: list, value: Column) -> DataFrame:
+    """Adds ``before`` and ``after``: the nearest non-null ``value`` among the
+    rows before and behind each row in the given total order.
+
+    The rows are range-sorted, so even a key with a large share of them spans
+    many tasks.  Values are looked up inside each partition; a table of one
+    row per partition brings in what lies beyond its ends.
+    """
+    s = checkpointed(df.withColumn("_value", value).orderBy(*order)
+                     .withColumn("_p", F.spark_partition_id())
+                     .withColumn("_id", F.monotonically_increasing_id()))
+    held = F.when(F.col("_value").isNotNull(), F.struct("_id", "_value"))
+    ends = s.groupBy("_p").agg(F.min(held)["_value"].alias("_first"), F.max(held)["_value"].alias("_last"))
+
+    def nearest(column: str, window) -> Column:
+        # Frames that grow from the start are computed in one pass.
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    beyond = ends.select("_p", nearest("_last", Window.orderBy("_p")).alias("_below"),
+                         nearest("_first", Window.orderBy(F.desc("_p"))).alias("_above"))
+    inside = Window.partitionBy("_p")
+    return (s.join(F.broadcast(beyond), "_p")
+            .withColumn("before", F.coalesce(nearest("_value", inside.orderBy("_id")), "_below"))
+            .withColumn("after", F.coalesce(nearest("_value", inside.orderBy(F.desc("_id"))), "_above"))
+            .drop("_p", "_id", "_value", "_below", "_above"))

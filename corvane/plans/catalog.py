@@ -24,6 +24,16 @@ def dataset_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.dataset_catalog_report(read_tables(spark, data_dir))
 
 
+def dataset_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.column_profile(cat.value_counts(read_tables(spark, data_dir)))
+
+
+def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = work_dir(spark, "foreign_key_candidates")
+    cat.value_counts(read_tables(spark, data_dir)).write.parquet(path)
+    return cat.foreign_key_candidates(spark.read.parquet(path))
+
+
 def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.column_inventory(*_catalog(spark, data_dir), namespace="public")
 

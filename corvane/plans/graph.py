@@ -95,6 +95,10 @@ def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.link_triangles(read_table(spark, data_dir, "edges"))
 
 
+def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return g.minimum_spanning_forest(read_table(spark, data_dir, "edges"))
+
+
 def approx_neighbourhood_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.approx_neighbourhood_size(read_table(spark, data_dir, "edges"), hops=3)
 

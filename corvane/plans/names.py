@@ -75,6 +75,14 @@ def watchlist_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.watchlist_screening(_people(spark, data_dir), read_table(spark, data_dir, "watchlist"))
 
 
+def watchlist_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return op.watchlist_reconciliation(_people(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
+def watchlist_name_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return op.watchlist_name_neighbours(_people(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
 def name_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.name_quality_report(_people(spark, data_dir))
 
@@ -285,3 +293,24 @@ FROM {_PARTS} WHERE raw_name IS NULL OR is_valid
 BUCKET_BY_NAME_SQL = f"SELECT person_id, updated_at, canonical FROM (SELECT DISTINCT * FROM {_PARTS} WHERE is_valid)"
 
 CLUSTER_BY_NAME_SQL = f"SELECT person_id, updated_at, family, given FROM (SELECT DISTINCT * FROM {_PARTS} WHERE is_valid)"
+
+WATCHLIST_RECONCILIATION_SQL = f"""
+WITH p AS (SELECT family, given, count(*) AS n FROM {_CURRENT} WHERE is_valid GROUP BY family, given),
+w AS (SELECT {_FAM} AS family, {_GIV} AS given, count(*) AS n
+      FROM watchlist WHERE removed_at IS NULL AND {_VALID} GROUP BY 1, 2)
+SELECT family, given, coalesce(p.n, 0) AS n_persons, coalesce(w.n, 0) AS n_entries,
+       CASE WHEN w.n IS NULL THEN 'people_only' WHEN p.n IS NULL THEN 'list_only' ELSE 'both' END AS status
+FROM p FULL JOIN w USING (family, given)
+"""
+
+WATCHLIST_NAME_NEIGHBOURS_SQL = f"""
+WITH w AS (SELECT entry_id, ({_FAM}, {_GIV}) AS name FROM watchlist WHERE removed_at IS NULL AND {_VALID}),
+p AS (SELECT (family, given) AS name, count(DISTINCT person_id) AS n FROM {_PARTS} WHERE is_valid GROUP BY 1),
+f AS (SELECT w.entry_id, w.name, max(p.name) FILTER (WHERE p.name < w.name) AS lo,
+             min(p.name) FILTER (WHERE p.name > w.name) AS hi,
+             coalesce(max(p.n) FILTER (WHERE p.name = w.name), 0) AS n_same
+      FROM w LEFT JOIN p ON true GROUP BY 1, 2)
+SELECT entry_id, name[1] || ',' || name[2] AS name, n_same, lo[1] || ',' || lo[2] AS previous_name,
+       hi[1] || ',' || hi[2] AS next_name
+FROM f
+"""

@@ -40,6 +40,10 @@ def item_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.item_rating_drift(read_table(spark, data_dir, "ratings"))
 
 
+def item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.item_transitions(read_table(spark, data_dir, "ratings"))
+
+
 def stratified_rating_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "ratings")
     return rt.stratified_sample(r, fraction=0.01, seed=17).select(
@@ -232,3 +236,14 @@ SELECT item, month, n_ratings, avg_rating,
        avg_rating - lag(avg_rating) OVER (PARTITION BY item ORDER BY month) AS change
 FROM m
 """
+
+ITEM_TRANSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (rating_id) rating_id, user_id, rated_at, TRY_CAST(item_id AS BIGINT) AS item
+           FROM ratings WHERE rating IS NOT NULL),
+s AS (SELECT user_id, item AS to_item,
+             lag(item) OVER (PARTITION BY user_id ORDER BY rated_at, rating_id) AS from_item FROM r),
+g AS (SELECT from_item, to_item, count(*) AS n_steps, count(DISTINCT user_id) AS n_users
+      FROM s WHERE from_item <> to_item GROUP BY from_item, to_item)
+SELECT from_item, to_item, n_steps, n_users, n_steps / sum(n_steps) OVER (PARTITION BY from_item) AS share
+FROM g
+"""

@@ -33,3 +33,21 @@ def test_exported_catalog_reports(spark):
     assert roll[(None, "r", 0)] == (1, 0)
     keys = {(r.table_id, r.column_name) for r in cat.key_column_search(ns, tables, cols).collect()}
     assert keys == {(11, "id")}
+
+
+def test_column_profile_and_references(spark):
+    shop = spark.createDataFrame([(1, "a", None), (2, "A", None), (3, "", None)], "id int, code string, note string")
+    sale = spark.createDataFrame([(1, "a"), (1, "a"), (7, "b"), (7, None), (None, "a ")], "shop int, code string")
+    wide = spark.createDataFrame([(1,)], "id bigint")
+    counts = cat.value_counts({"shop": shop, "sale": sale, "wide": wide, "none": shop.limit(0)})
+    profile = {(r.table_name, r.column_name): tuple(r)[2:] for r in cat.column_profile(counts).collect()}
+    assert profile == {
+        ("shop", "id"): (1, 3, 0, 3, 1, True), ("shop", "code"): (2, 3, 0, 3, 1, True),
+        ("shop", "note"): (3, 3, 3, 0, 0, False),
+        ("sale", "shop"): (1, 5, 1, 2, 2, False), ("sale", "code"): (2, 5, 1, 3, 2, False),
+        ("wide", "id"): (1, 1, 0, 1, 1, True),
+        ("none", "id"): (1, 0, 0, 0, 0, True), ("none", "code"): (2, 0, 0, 0, 0, True),
+        ("none", "note"): (3, 0, 0, 0, 0, True)}
+    found = sorted(map(tuple, cat.foreign_key_candidates(counts).collect()))
+    # The bigint column is of another type, so it refers to nothing.
+    assert found == [("sale", "code", "shop", "code", 3, 1, 2), ("sale", "shop", "shop", "id", 2, 1, 2)]

@@ -146,3 +146,39 @@ def test_edge_text_files(spark, scratch):
     assert got == [("N0", "N1", 4), ("N1", "N2", -2)]
     with pytest.raises(Exception, match="invalid edge line"):
         read_edges(spark, f"{scratch}/graph_000001.csv").collect()
+
+
+def _kruskal(rows):
+    """Links of the forest by the textbook rule: take each link, lightest
+    first, that joins two trees."""
+    best = {}
+    for a, b, w in rows:
+        if w is not None and a != b:
+            key = (min(a, b), max(a, b))
+            best[key] = min(w, best.get(key, w))
+    tree = {n: n for key in best for n in key}
+
+    def root(n):
+        while tree[n] != n:
+            n = tree[n]
+        return n
+
+    kept = set()
+    for w, a, b in sorted((w, a, b) for (a, b), w in best.items()):
+        if root(a) != root(b):
+            tree[root(a)] = root(b)
+            kept.add((a, b, w))
+    return kept
+
+
+def test_minimum_spanning_forest_with_ties(spark):
+    rng = random.Random(11)
+    rows = [(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}", rng.choice([None, -1, 1, 2, 3])) for _ in range(110)]
+    rows += [("x", "y", 4), ("y", "x", 4), ("z", "z", 1)]
+    got = g.minimum_spanning_forest(spark.createDataFrame(rows, "src string, dst string, weight bigint")).collect()
+    assert len(got) == len(set(got)) and set(map(tuple, got)) == _kruskal(rows)
+
+
+def test_minimum_spanning_forest_of_the_road_network(spark, data_root):
+    edges = spark.read.parquet(f"{data_root}/sf0.01/edges.parquet").select("src", "dst", "weight")
+    assert set(map(tuple, g.minimum_spanning_forest(edges).collect())) == _kruskal(map(tuple, edges.collect()))
