@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,13 +18,25 @@ def write_corating_text(lists: DataFrame, path: str) -> None:
 
 
 def read_corating_text(spark: SparkSession, path: str) -> DataFrame:
-    pattern = r"\A\(([^,]*),([^)]*)\)\t(.*)\z"
-    t = spark.read.text(path)
+    """The lines of ``write_corating_text``.  Only a line feed ends a line."""
+    pattern = r"(?s)\A\(([^,]*),([^)]*)\)\t(.*)\z"
+    t = spark.read.text(path, lineSep="\n")
     return t.select(F.regexp_extract("value", pattern, 1).alias("item1"),
                     F.regexp_extract("value", pattern, 2).alias("item2"),
                     F.regexp_extract("value", pattern, 3).alias("raters"))
 
 
+def parse_raters(text: Column) -> Column:
+    """The co-ratings in ``[(user,r1,r2),...]`` as an array of structs.  A user
+    may hold commas and brackets, but ``),(`` always separates two entries."""
+    entry = r"(?s)\A(.*),([0-9]+),([0-9]+)\z"
+    entries = F.split(F.regexp_extract(text, r"(?s)\A\[\((.*)\)\]\z", 1), r"\),\(", -1)
+    return F.transform(entries, lambda e: F.struct(
+        F.regexp_extract(e, entry, 1).alias("user_id"),
+        F.regexp_extract(e, entry, 2).try_cast("int").alias("rating1"),
+        F.regexp_extract(e, entry, 3).try_cast("int").alias("rating2")))
+
+
 def write_paths_text(report: DataFrame, path: str, single_file: bool = True) -> None:
     """Lines ``node,cost,A-B-C`` in position order; unreachable is ``node,-1,``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corvane.operators import corating as co
 from corvane.operators.pairs import group_pairs
-from corvane.plans.corating import run_corating_report
+from corvane.plans.corating import compare_with_text, run_corating_report
 from corvane.sources.rating_lines import parse_rating_lines, rating_file_quality
 from corvane.sources.text_sinks import read_corating_text
 
@@ -235,3 +235,16 @@ def test_report_resumes_from_staged_pairs(spark, scratch):
         shutil.copytree(f"{scratch}/run/{step}", f"{scratch}/stopped/{step}")
     again = run_corating_report(spark, lines_df(spark, ["v::8::1", "v::9::1"]), f"{scratch}/stopped")
     assert [r.item1 for r in spark.read.parquet(again.lists).collect()] == ["1"]
+
+
+def test_text_gives_back_all_but_broken_lists(spark, scratch):
+    # User ids made up for the test: the first two break the text format, the others only look as if they did.
+    users = ["a\nb", "x),(y", "c\rd", "e,1,2", "(f)", "[g]", "h\u2028i"]
+    lines = [f"{u}::{10 * n + k}::{k}" for n, u in enumerate(users, 1) for k in (1, 2)]
+    run = run_corating_report(spark, lines_df(spark, lines), f"{scratch}/run")
+    got = {int(r.item1) // 10: r for r in compare_with_text(
+        spark.read.parquet(run.lists), read_corating_text(spark, run.report)).collect()}
+    assert len(got) == len(users)
+    for n, user in enumerate(users, 1):
+        assert got[n].n_written == 1 and got[n].intact == (n > 2)
+        assert got[n].raters == ([(user, 1, 2)] if n > 2 else None)
