@@ -2,9 +2,10 @@
 
 Lines are normalised to their words in lower case and hashed.  A line that
 stands in many different texts of one host is boilerplate: it is removed, and
-a document that loses most of its words with it is rejected.  Copies and near
-copies of a text share their longest line, so texts are counted by it: being
-copied does not turn a document's own lines into boilerplate.
+a document that loses most of its words with it is rejected.  Being copied does
+not turn a document's own lines into boilerplate: only texts with enough lines
+of their own count.  A line is a text's own if few texts of the host hold it or
+an edited version, which is recognised by the smallest hashes of its shingles.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 HOST_SHARE = 0.1
 HOST_TEXTS = 20
+#: Texts that share eight ninths of their words have a Jaccard similarity of 0.8.
+COPIED_SHARE = 8 / 9
+SHINGLE = 5
+LINE_KEYS = 6
 MOST_REMOVED_PERCENT = 50
 
 _SYMBOL = np.zeros(256, bool)
@@ -100,18 +105,33 @@ def measure(part: TextSlice) -> tuple[dict[str, np.ndarray], Words, Lines]:
     return figures, words, lines
 
 
+def _line_keys(words: Words, first: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The smallest shingle hashes of each line.  A line with a few changed
+    words keeps most of them."""
+    counts = np.maximum(end - first - SHINGLE + 1, 1)
+    edges = np.concatenate([[0], np.cumsum(counts)])
+    line = np.repeat(np.arange(len(first)), counts)
+    start = first[line] + np.arange(len(line)) - edges[line]
+    hashes = SubstringHashes(words.hashes)(start, np.minimum(start + SHINGLE, end[line]))
+    hashes = hashes[np.lexsort((hashes, line))]
+    least = hashes[np.arange(len(line)) - edges[line] < LINE_KEYS]
+    ends = np.concatenate([[0], np.cumsum(np.minimum(counts, LINE_KEYS))])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(least.view(np.int64)))
+
+
 def _facts(batches):
-    line = pa.struct([("hash", pa.int64()), ("words", pa.int64())])
+    line = pa.struct([("hash", pa.int64()), ("words", pa.int64()), ("keys", pa.list_(pa.int64()))])
     for batch in batches:
         for part in text_slices(batch.column(2)):
-            figures, _, lines = measure(part)
+            figures, words, lines = measure(part)
             full = lines.end_word > lines.first_word
             kind = np.rec.fromarrays([lines.text[full], lines.hashes[full].view(np.int64)], names="text,hash")
-            kinds, back = np.unique(kind, return_inverse=True)
+            kinds, one, back = np.unique(kind, return_index=True, return_inverse=True)
             size = np.bincount(back, (lines.end_word - lines.first_word)[full], len(kinds)).astype(np.int64)
             edges = np.searchsorted(kinds["text"], np.arange(len(part) + 1)).astype(np.int32)
             listed = pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(
-                [pa.array(kinds["hash"].copy()), pa.array(size)], fields=list(line)))
+                [pa.array(kinds["hash"].copy()), pa.array(size),
+                 _line_keys(words, lines.first_word[full][one], lines.end_word[full][one])], fields=list(line)))
             own = batch.slice(part.first, len(part))
             yield pa.RecordBatch.from_arrays(
                 [own.column(0), own.column(1), *(pa.array(figures[m].astype(np.int64)) for m in MEASURES), listed],
@@ -123,21 +143,28 @@ def judge_texts(docs: DataFrame, text: str = "text", host: str = "source",
     """One row for each different text of a host: the figures, ``base_failed``,
     ``boilerplate`` (hashes of the lines to remove) and ``kept``.
 
-    A line is boilerplate if more than ``host_texts`` texts of the host with
-    different longest lines hold it, and these are more than ``host_share`` of
-    all such texts of the host.
+    A line is boilerplate if more than ``host_texts`` different texts of the
+    host hold it, and these are more than ``host_share`` of all such texts of
+    the host.  Texts that are near copies of more than ``host_texts`` others
+    do not count.
     """
     kind = docs.schema[host].dataType.simpleString()
     facts = (docs.select(docs[host].alias("host"), text_tag(docs[text]).alias("tag"), docs[text].alias("text"))
              .mapInArrow(_facts, f"host {kind}, tag bigint, " + ", ".join(f"{m} bigint" for m in MEASURES)
-                         + ", lines array<struct<hash: bigint, words: bigint>>"))
+                         + ", lines array<struct<hash: bigint, words: bigint, keys: array<bigint>>>"))
     facts = stored(facts.groupBy("host", "tag").agg(
         *(F.first(c).alias(c) for c in (*MEASURES, "lines"))))
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(x["words"], x["hash"])))["hash"]
-    families = facts.where(F.size("lines") > 0).select("host", longest.alias("family"), "lines")
-    sizes = families.select("host", "family").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     lines = facts.select("host", "tag", F.inline("lines"))
-    common = (families.select("host", "family", F.explode("lines.hash").alias("hash")).distinct()
+    usual = (facts.select("host", F.explode(F.array_distinct(F.flatten("lines.keys"))).alias("key"))
+             .groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > host_texts))
+    shared = (lines.select("host", "tag", F.struct("hash", "words").alias("line"), F.explode("keys").alias("key"))
+              .alias("l").join(usual.alias("u"), F.expr("l.host <=> u.host and l.key = u.key"))
+              .groupBy("l.host", "l.tag").agg(F.collect_set("line").alias("shared")))
+    shared_words = F.coalesce(F.aggregate("shared", F.lit(0).cast("long"), lambda n, x: n + x["words"]), F.lit(0))
+    different = (facts.alias("f").join(shared.alias("s"), F.expr("f.host <=> s.host and f.tag = s.tag"), "left")
+                 .where(shared_words < F.col("n_words") * COPIED_SHARE).select("f.host", "lines"))
+    sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    common = (different.select("host", F.explode("lines.hash").alias("hash"))
               .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > host_texts)
               .alias("l").join(sizes.alias("s"), F.expr("l.host <=> s.host"))
               .where(F.col("n") > F.col("texts") * host_share).select("l.host", "hash"))

@@ -137,6 +137,20 @@ def test_boilerplate_lines(spark):
     assert [r.text for r in kept.collect()] == [p.split("\n", 1)[1] for p in pages] + copies
 
 
+def test_long_boilerplate_is_found(spark):
+    draw = random.Random(5)
+
+    def text(n):
+        return " ".join(f"w{draw.randint(0, 10**6)}" for _ in range(n))
+
+    licence, cookies, article = text(70), text(60), text(300).split()
+    pages = [f"Home News Contact\n{licence}\n{text(60)}\n{cookies}" for _ in range(30)]  # mostly boilerplate
+    edited = ["\n".join(" ".join("x" + w if draw.random() < 0.01 else w for w in article[k:k + 100])
+                        for k in (0, 100, 200)) for _ in range(90)]  # near copies keep their lines
+    found = quality_rules.judge_documents(frame(spark, pages + edited), host_share=0).orderBy("doc_id").collect()
+    assert [(r.removed_words, r.kept) for r in found] == [(133, False)] * 30 + [(0, True)] * 90
+
+
 @pytest.mark.parametrize("copies", [0, 300])
 def test_shards(spark, copies):
     draw = random.Random(6)
