@@ -21,7 +21,6 @@ from corvane.llm.words import SPACED_LOWER, Words, words_of
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-HOST_SHARE = 0.1
 HOST_TEXTS = 20
 #: Texts that share eight ninths of their words have a Jaccard similarity of 0.8.
 COPIED_SHARE = 8 / 9
@@ -139,14 +138,13 @@ def _facts(batches):
 
 
 def judge_texts(docs: DataFrame, text: str = "text", host: str = "source",
-                host_share: float = HOST_SHARE, host_texts: int = HOST_TEXTS) -> DataFrame:
+                host_texts: int = HOST_TEXTS) -> DataFrame:
     """One row for each different text of a host: the figures, ``base_failed``,
     ``boilerplate`` (hashes of the lines to remove) and ``kept``.
 
     A line is boilerplate if more than ``host_texts`` different texts of the
-    host hold it, and these are more than ``host_share`` of all such texts of
-    the host.  Texts that are near copies of more than ``host_texts`` others
-    do not count.
+    host hold it, however many others the host has.  Texts that are near copies
+    of more than ``host_texts`` others do not count.
     """
     kind = docs.schema[host].dataType.simpleString()
     facts = (docs.select(docs[host].alias("host"), text_tag(docs[text]).alias("tag"), docs[text].alias("text"))
@@ -163,11 +161,9 @@ def judge_texts(docs: DataFrame, text: str = "text", host: str = "source",
     shared_words = F.coalesce(F.aggregate("shared", F.lit(0).cast("long"), lambda n, x: n + x["words"]), F.lit(0))
     different = (facts.alias("f").join(shared.alias("s"), F.expr("f.host <=> s.host and f.tag = s.tag"), "left")
                  .where(shared_words < F.col("n_words") * COPIED_SHARE).select("f.host", "lines"))
-    sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     common = (different.select("host", F.explode("lines.hash").alias("hash"))
               .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > host_texts)
-              .alias("l").join(sizes.alias("s"), F.expr("l.host <=> s.host"))
-              .where(F.col("n") > F.col("texts") * host_share).select("l.host", "hash"))
+              .select("host", "hash"))
     removed = (lines.alias("l").join(common.alias("c"), F.expr("l.host <=> c.host and l.hash = c.hash"))
                .groupBy("l.host", "l.tag").agg(F.collect_list("l.hash").alias("boilerplate"),
                                                F.sum("words").alias("removed_words")))

@@ -137,6 +137,13 @@ def test_boilerplate_lines(spark):
     assert [r.text for r in kept.collect()] == [p.split("\n", 1)[1] for p in pages] + copies
 
 
+def test_boilerplate_of_a_large_host(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(600)]
+    docs = frame(spark, [f"Home News Contact\n{t}" if i < 30 else t for i, t in enumerate(own)])
+    found = quality_rules.judge_documents(docs).orderBy("doc_id").collect()
+    assert [r.removed_words for r in found] == [3] * 30 + [0] * 570
+
+
 def test_long_boilerplate_is_found(spark):
     draw = random.Random(5)
 
@@ -147,7 +154,7 @@ def test_long_boilerplate_is_found(spark):
     pages = [f"Home News Contact\n{licence}\n{text(60)}\n{cookies}" for _ in range(30)]  # mostly boilerplate
     edited = ["\n".join(" ".join("x" + w if draw.random() < 0.01 else w for w in article[k:k + 100])
                         for k in (0, 100, 200)) for _ in range(90)]  # near copies keep their lines
-    found = quality_rules.judge_documents(frame(spark, pages + edited), host_share=0).orderBy("doc_id").collect()
+    found = quality_rules.judge_documents(frame(spark, pages + edited)).orderBy("doc_id").collect()
     assert [(r.removed_words, r.kept) for r in found] == [(133, False)] * 30 + [(0, True)] * 90
 
 
