@@ -1,19 +1,18 @@
 """Remove passages of 100 bytes and more that stand earlier in the corpus.
 
-This is prefix doubling as for a suffix array, over sampled positions.  Every
-stretch of 100 bytes picks one position inside itself: the smallest hash of a
-25-byte seed.  Equal stretches pick the same position, so it is enough to rank
-the picked positions, one in about forty:
+Passages are compared by hashes at anchors.  Every stretch of 100 bytes picks
+one position inside itself: the smallest hash of a 25-byte seed.  Equal
+stretches pick the same position, so it is enough to compare the picked
+positions, one in about forty:
 
-1. rank 25-byte seeds and drop positions whose seed is unique;
-2. rank the whole surroundings that a position answers for.  All but the first
+1. hash 25-byte seeds and drop positions whose seed is unique;
+2. hash the whole surroundings that a position answers for.  All but the first
    of equal surroundings are repeats.  Firsts whose seed leads to one kind of
    surroundings only are settled as well;
-3. for the starts that are left, rank 100 bytes as the pair of the ranks of 50
-   bytes at offsets 0 and 50, and drop the unique ones.  Again all but the first
+3. for the starts that are left, hash 100 bytes and drop the unique ones.  Again all but the first
    are repeats.
 
-Ranks are hash values, so Spark compares them by grouping instead of sorting.
+Spark compares the hashes by grouping instead of sorting.
 Every step reads the documents where they lie and shuffles only positions.
 Positions that may matter to the next step are kept in a Bloom filter of
 bounded size; where it errs, the step compares a few positions too many.
