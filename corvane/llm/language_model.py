@@ -1,9 +1,9 @@
 """A bigram language model in a log-frequency Bloom filter.
 
 Counts are quantised to powers of two, and an n-gram with count c is added
-once for each level from 1 to floor(log2 c).  The filter is broadcast; a
+once for each level from 1 to 1 + floor(log2 c).  The filter is broadcast; a
 worker reads a count back by probing level after level until one is missing.
-Counts of 0 and 1 look the same, so the many n-grams seen once take no room.
+An n-gram has at most as many levels as occurrences, which bounds the filter.
 A word's probability mixes that of its bigram with that of the word alone.
 
 The filter grows with the corpus.  Beyond ``filter_bytes`` it is cut into
@@ -30,7 +30,7 @@ from corvane.llm.words import SPACED_LOWER, words_of
 END = np.uint64(0x5851F42D4C957F2D)
 TABLE_WORDS = 1 << 19
 FILTER_BYTES = 128 << 20
-BITS_PER_TOKEN = 2
+BITS_PER_TOKEN = 8
 PAIR_WEIGHT = 0.1
 ADDED = 0.1
 _PRINT = np.uint64((1 << 40) - 1)
@@ -63,17 +63,17 @@ class LevelFilter:
         segment = segment_of(hashes, self.count).astype(np.int64)
         return (segment >= self.first) & (segment < self.first + self.n)
 
-    def levels(self, hashes: np.ndarray) -> np.ndarray:
-        """floor(log2 count), or 0 for what was seen once or never."""
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Counts rounded down to a power of two; 0 for what was never seen."""
         out = np.zeros(len(hashes), np.int64)
         on = np.arange(len(hashes))
         segment = segment_of(hashes, self.count).astype(np.int64) - self.first
         prints = hashes & _PRINT
-        for level in range(1, 41):
+        for level in range(1, 42):
             on = on[self._tables.has_in(segment[on], _level_keys(prints[on], level))]
             if not len(on):
                 break
-            out[on] = level
+            out[on] = 1 << level - 1
         return out
 
 
@@ -146,7 +146,7 @@ def build_segments(texts: DataFrame, count: int) -> DataFrame:
         order = np.argsort(prints)
         prints = prints[order]
         first = np.flatnonzero(np.diff(prints, prepend=prints[0] + np.uint64(1)))
-        levels = np.log2(np.add.reduceat(n[order].astype(np.int64), first)).astype(np.int64)
+        levels = 1 + np.log2(np.add.reduceat(n[order].astype(np.int64), first)).astype(np.int64)
         keys = [_level_keys(prints[first][levels >= k], k) for k in range(1, levels.max() + 1)]
         bits = segment_bits(np.concatenate([np.empty(0, np.uint64), *keys]))
         return pd.DataFrame({"segment": [rows["segment"].iloc[0]], "bits": [bits]})
@@ -167,8 +167,7 @@ def _scored(rows: DataFrame, table, block, weight: float) -> DataFrame:
                 on = np.flatnonzero(levels.holds(tokens.pairs))
                 own, before = words.find(tokens.hashes[on]), words.find(tokens.before[on])
                 own, before = (np.where(n < 0, words.rest, n) for n in (own, before))
-                level = levels.levels(tokens.pairs[on])
-                pair = np.where(level > 0, 2.0 ** level, 0)
+                pair = levels.counts(tokens.pairs[on])
                 chance = (weight * pair / np.maximum(np.maximum(before, pair), 1)
                           + (1 - weight) * (own + ADDED) / words.scale)
                 score[part.first:part.first + len(part)] += np.bincount(

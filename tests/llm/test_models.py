@@ -29,6 +29,12 @@ def test_language_model(spark, table_words):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
+def test_bigrams_seen_once_count(spark):
+    docs = spark.createDataFrame([(0, "a b c d"), (1, "a b"), (2, "b a")], "doc_id int, text string")
+    found = language_model.score_documents(docs, F.col("doc_id") == 0).orderBy("doc_id").collect()
+    assert found[1].base_score == pytest.approx(found[2].base_score) and found[1].score > found[2].score + 0.1
+
+
 def test_quality_model(spark):
     draw = random.Random(8)
 
