@@ -5,9 +5,11 @@ once for each level from 1 to 1 + floor(log2 c).  The filter is broadcast; a
 worker reads a count back by probing level after level until one is missing.
 An n-gram has at most as many levels as occurrences, which bounds the filter.
 A word's probability mixes that of its bigram with that of the word alone.
+The most frequent words have exact counts in a table; the filter has the others.
 
 The filter grows with the corpus.  Beyond ``filter_bytes`` it is cut into
-blocks by hash, and each block scores its own bigrams in a pass of its own.
+blocks by hash, and each block scores its own bigrams in a pass of its own,
+after passes that look up the words outside the table.
 
 Tokens are words between white space in lower case, and an end after each
 text, which is also what the first word follows.
@@ -47,6 +49,11 @@ class Tokens:
         self.before = np.append(END, self.hashes[:-1])
         self.pairs = mixed(self.before * np.uint64(3) + self.hashes)
 
+    @staticmethod
+    def alone(hashes: np.ndarray) -> np.ndarray:
+        """What stands for single words in the filter."""
+        return mixed(hashes + np.uint64(1))
+
 
 def _level_keys(prints: np.ndarray, level: int) -> np.ndarray:
     return mixed(prints + np.uint64(level << 41))
@@ -93,11 +100,6 @@ class WordTable:
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[place] == hashes, self.counts[place], -1)
 
-    @property
-    def rest(self) -> float:
-        """The mean count of the words that the table leaves out."""
-        return float(self.tokens - self.counts.sum()) / max(self.distinct - len(self.counts), 1)
-
     @property
     def scale(self) -> float:
         return max(self.tokens + ADDED * (self.distinct + 1), ADDED)
@@ -119,15 +121,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_segments(texts: DataFrame, count: int) -> DataFrame:
-    """(segment, bits) of the filter over the texts' bigrams.  Tasks
-    send sorted counts by the block, not one row for each n-gram."""
+def build_segments(texts: DataFrame, count: int, table) -> DataFrame:
+    """(segment, bits) of the filter over the texts' bigrams and the words
+    outside the table.  Tasks send sorted counts by the block, not one row for
+    each n-gram."""
 
     def collect(batches):
         for batch in batches:
             for part in text_slices(batch.column(0)):
                 tokens = Tokens(part)
-                hashes, n = _counted(tokens.pairs)
+                rare = tokens.hashes[table.value.find(tokens.hashes) < 0]
+                hashes, n = _counted(np.concatenate([tokens.pairs, tokens.alone(rare)]))
                 segment = segment_of(hashes, count)
                 order = np.argsort(segment, kind="stable")
                 segment, prints, n = segment[order], hashes[order] & _PRINT, n[order].astype(np.uint32)
@@ -155,8 +159,34 @@ def build_segments(texts: DataFrame, count: int) -> DataFrame:
             .groupBy("segment").applyInPandas(fill, "segment int, bits binary"))
 
 
+def _with_rare_counts(rows: DataFrame, table, block) -> DataFrame:
+    """Add to ``rare`` the counts that the block holds of each text's words
+    outside the table, in order."""
+
+    def run(batches):
+        for batch in batches:
+            where, out = batch.schema.get_field_index("rare"), []
+            old = batch.column(where).to_pylist()
+            for part in text_slices(batch.column(batch.schema.get_field_index("text"))):
+                tokens = Tokens(part)
+                rare = table.value.find(tokens.hashes) < 0
+                keys = tokens.alone(tokens.hashes[rare])
+                counts = np.zeros(len(keys), np.int64)
+                known = b"".join(x or b"" for x in old[part.first:part.first + len(part)])
+                if known:
+                    counts += np.frombuffer(known, np.int64)
+                on = np.flatnonzero(block.value.holds(keys))
+                counts[on] = block.value.counts(keys[on])
+                edges = np.searchsorted(tokens.text[rare], np.arange(len(part) + 1))
+                out += [counts[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+            yield batch.set_column(where, "rare", pa.array(out, pa.binary()))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def _scored(rows: DataFrame, table, block, weight: float) -> DataFrame:
-    """Add the log-probabilities of the bigrams that the block holds."""
+    """Add the log-probabilities of the bigrams that the block holds.  A block
+    that is the whole filter also has the counts of the rare words."""
 
     def run(batches):
         words, levels = table.value, block.value
@@ -165,8 +195,15 @@ def _scored(rows: DataFrame, table, block, weight: float) -> DataFrame:
             for part in text_slices(batch.column(batch.schema.get_field_index("text"))):
                 tokens = Tokens(part)
                 on = np.flatnonzero(levels.holds(tokens.pairs))
-                own, before = words.find(tokens.hashes[on]), words.find(tokens.before[on])
-                own, before = (np.where(n < 0, words.rest, n) for n in (own, before))
+                seen = words.find(tokens.hashes)
+                rare = seen < 0
+                if levels.n == levels.count:
+                    seen[rare] = levels.counts(tokens.alone(tokens.hashes[rare]))
+                else:
+                    known = batch.column(batch.schema.get_field_index("rare"))
+                    seen[rare] = np.frombuffer(b"".join(known.slice(part.first, len(part)).to_pylist()), np.int64)
+                # The last token is an end, which is also what the first follows.
+                own, before = seen[on], np.roll(seen, 1)[on]
                 pair = levels.counts(tokens.pairs[on])
                 chance = (weight * pair / np.maximum(np.maximum(before, pair), 1)
                           + (1 - weight) * (own + ADDED) / words.scale)
@@ -243,14 +280,20 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     words = WordTable(hashes[order], top["n"].to_numpy()[order], total.tokens, total.distinct)
     table = context.broadcast(words)
 
-    count = 1 + (total.tokens * BITS_PER_TOKEN >> SEGMENT_BITS)
-    segments = stored(build_segments(learnt, count))
-    scored = rows.withColumn("score", F.lit(0.0))
+    outside = total.tokens - int(words.counts.sum())
+    count = 1 + ((total.tokens + outside) * BITS_PER_TOKEN >> SEGMENT_BITS)
+    segments = stored(build_segments(learnt, count, table))
+    scored = rows.withColumn("score", F.lit(0.0)).withColumn("rare", F.lit(None).cast("binary"))
     step = max(1, filter_bytes >> (SEGMENT_BITS - 3))
+    blocks = []
     for first in range(0, count, step):
         n = min(step, count - first)
         own = segments.where(F.col("segment").between(first, first + n - 1)).toLocalIterator()
-        block = context.broadcast(LevelFilter({r.segment: r.bits for r in own}, first, n, count))
+        blocks.append(context.broadcast(LevelFilter({r.segment: r.bits for r in own}, first, n, count)))
+    if len(blocks) > 1:
+        for block in blocks:
+            scored = _with_rare_counts(scored, table, block)
+    for block in blocks:
         scored = _scored(scored, table, block, pair_weight)
 
     base = _word_scores(rows, counts, table)

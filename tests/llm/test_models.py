@@ -35,6 +35,21 @@ def test_bigrams_seen_once_count(spark):
     assert found[1].base_score == pytest.approx(found[2].base_score) and found[1].score > found[2].score + 0.1
 
 
+def test_words_outside_the_table(spark):
+    draw = random.Random(4)
+    texts = ["never seen", "w1 unseen w2"] + [
+        " ".join(f"w{int(draw.paretovariate(0.5)) % 5000}" for _ in range(4000)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+
+    def scores(**sizes):
+        found = language_model.score_documents(docs, F.col("doc_id") > 1, **sizes)
+        return [r.score for r in found.where("doc_id < 4").orderBy("doc_id").collect()]
+
+    exact, looked_up = scores(), scores(table_words=10)
+    assert looked_up[:2] == pytest.approx(exact[:2], abs=0.4)  # counts are rounded to powers of two
+    assert scores(table_words=10, filter_bytes=1 << 20) == pytest.approx(looked_up)
+
+
 def test_quality_model(spark):
     draw = random.Random(8)
 
