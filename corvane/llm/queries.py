@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corvane.llm import (byte_bpe, decontaminate, language_model, quality_model, quality_rules,
+from corvane.llm import (byte_bpe, curriculum, decontaminate, language_model, quality_model, quality_rules,
                          repeated_passages, sharding, similarity_join, token_counts, token_files)
+from corvane.operators.ordering import ordered_positions
 from corvane.session import work_dir
 from corvane.tables import read_table
 
@@ -102,3 +103,17 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | No
     decoded = byte_bpe.decode_documents(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix of half again all words takes, and when
+    it is first read.  Sources in name order weigh 3, 1 and 2 in turn: the
+    first kind fades during training, the second grows, the third stays."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    names = ordered_positions(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    schedules = names.select("source", F.expr(
+        "case position % 3 when 1 then array(4d, 3d, 2d) when 2 then array(0.5d, 1d, 1.5d)"
+        " else array(2d, 2d) end").alias("schedule"))
+    mix = curriculum.mix_documents(docs, schedules, amount=1.5)
+    return mix.select("doc_id", "size", "source_size", "target", "taken",
+                      F.get("draws", F.lit(0))["time"].alias("first_read")).orderBy("first_read", "doc_id")
