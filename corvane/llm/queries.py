@@ -8,6 +8,7 @@ which defaults to the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corvane.llm import (byte_bpe, curriculum, decontaminate, language_model, quality_model, quality_rules,
-                         repeated_passages, sharding, similarity_join, token_counts, token_files)
+                         repeated_passages, sharding, similarity_join, token_alignment, token_counts, token_files)
 from corvane.operators.ordering import ordered_positions
 from corvane.session import work_dir
 from corvane.tables import read_table
@@ -117,3 +118,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = curriculum.mix_documents(docs, schedules, amount=1.5)
     return mix.select("doc_id", "size", "source_size", "target", "taken",
                       F.get("draws", F.lit(0))["time"].alias("first_read")).orderBy("first_read", "doc_id")
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of two vocabularies end together in each document, and
+    how usual these pairs of tokens are in the corpus."""
+    found = token_alignment.align_documents(
+        read_table(spark, data_dir, "documents"), _vocabulary(tokenizers, "byte_bpe_50k.tiktoken"),
+        _vocabulary(tokenizers, "piece_bpe_32k.model"), keep=_sha256)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
