@@ -26,6 +26,7 @@ from corvane.llm.text import worker_cache
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 LEAF_CHARS = 24
+MOST_HALVINGS = 8
 SHORT_BYTES = 200
 KNOWN_PAIRS = 400_000
 
@@ -51,7 +52,10 @@ class ByteBpe:
     def _merged(self, data: bytes) -> list[int]:
         """Merge the lowest-ranked adjacent pair until none is in the ranks."""
         if len(data) > SHORT_BYTES:
-            return self._merged_by_heap(data)
+            try:
+                return self._leaf.encode_ordinary(data.decode())
+            except UnicodeDecodeError:  # the window begins or ends inside a character
+                return self._merged_by_heap(data)
         ranks = self._ranks
         parts = [data[i:i + 1] for i in range(len(data))]
         pairs = [ranks.get(a + b) for a, b in zip(parts, parts[1:])]
@@ -114,12 +118,14 @@ class ByteBpe:
             i = max(0, i - step * grow_left)
             j = min(len(right), j + step * grow_right)
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Encode one match of the split pattern by halves."""
-        if len(piece) <= LEAF_CHARS:
+    def encode_piece(self, piece: str, leaf: int = 0) -> list[int]:
+        """Encode one match of the split pattern by halves.  The leaves of a
+        very long one are longer, which bounds the height of its tree."""
+        leaf = leaf or max(LEAF_CHARS, len(piece) >> MOST_HALVINGS)
+        if len(piece) <= leaf:
             return self._leaf.encode_ordinary(piece)
         half = len(piece) // 2
-        return self.join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
+        return self.join(self.encode_piece(piece[:half], leaf), self.encode_piece(piece[half:], leaf))
 
     def encode_bytes(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""

@@ -2,10 +2,9 @@
 
 Lines are normalised to their words in lower case and hashed.  A line that
 stands in many different texts of one host is boilerplate: it is removed, and
-a document that loses most of its words with it is rejected.  Being copied does
-not turn a document's own lines into boilerplate: only texts with enough lines
-of their own count.  A line is a text's own if few texts of the host hold it or
-an edited version, which is recognised by the smallest hashes of its shingles.
+a document that loses most of its words with it is rejected.  The first text
+that holds a line keeps it, so a passage that a host repeats stays in the
+corpus once, and of an article with many edited copies one is left whole.
 """
 
 from __future__ import annotations
@@ -22,10 +21,6 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 HOST_TEXTS = 20
-#: Texts that share eight ninths of their words have a Jaccard similarity of 0.8.
-COPIED_SHARE = 8 / 9
-SHINGLE = 5
-LINE_KEYS = 6
 MOST_REMOVED_PERCENT = 50
 
 _SYMBOL = np.zeros(256, bool)
@@ -69,7 +64,7 @@ class Lines:
         return np.arange(len(part)) + np.searchsorted(cuts, part.offsets[:-1])
 
 
-def measure(part: TextSlice) -> tuple[dict[str, np.ndarray], Words, Lines]:
+def measure(part: TextSlice) -> tuple[dict[str, np.ndarray], Lines]:
     """The rules' figures for every text of a slice."""
     words = words_of(part, SPACED_LOWER)
     lines = Lines(part, words)
@@ -101,36 +96,21 @@ def measure(part: TextSlice) -> tuple[dict[str, np.ndarray], Words, Lines]:
                                    minlength=len(part)),
         "n_repeat_words": np.bincount(text[own], minlength=len(part)),
     }
-    return figures, words, lines
-
-
-def _line_keys(words: Words, first: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The smallest shingle hashes of each line.  A line with a few changed
-    words keeps most of them."""
-    counts = np.maximum(end - first - SHINGLE + 1, 1)
-    edges = np.concatenate([[0], np.cumsum(counts)])
-    line = np.repeat(np.arange(len(first)), counts)
-    start = first[line] + np.arange(len(line)) - edges[line]
-    hashes = SubstringHashes(words.hashes)(start, np.minimum(start + SHINGLE, end[line]))
-    hashes = hashes[np.lexsort((hashes, line))]
-    least = hashes[np.arange(len(line)) - edges[line] < LINE_KEYS]
-    ends = np.concatenate([[0], np.cumsum(np.minimum(counts, LINE_KEYS))])
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(least.view(np.int64)))
+    return figures, lines
 
 
 def _facts(batches):
-    line = pa.struct([("hash", pa.int64()), ("words", pa.int64()), ("keys", pa.list_(pa.int64()))])
+    line = pa.struct([("hash", pa.int64()), ("words", pa.int64())])
     for batch in batches:
         for part in text_slices(batch.column(2)):
-            figures, words, lines = measure(part)
+            figures, lines = measure(part)
             full = lines.end_word > lines.first_word
             kind = np.rec.fromarrays([lines.text[full], lines.hashes[full].view(np.int64)], names="text,hash")
-            kinds, one, back = np.unique(kind, return_index=True, return_inverse=True)
+            kinds, back = np.unique(kind, return_inverse=True)
             size = np.bincount(back, (lines.end_word - lines.first_word)[full], len(kinds)).astype(np.int64)
             edges = np.searchsorted(kinds["text"], np.arange(len(part) + 1)).astype(np.int32)
             listed = pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(
-                [pa.array(kinds["hash"].copy()), pa.array(size),
-                 _line_keys(words, lines.first_word[full][one], lines.end_word[full][one])], fields=list(line)))
+                [pa.array(kinds["hash"].copy()), pa.array(size)], fields=list(line)))
             own = batch.slice(part.first, len(part))
             yield pa.RecordBatch.from_arrays(
                 [own.column(0), own.column(1), *(pa.array(figures[m].astype(np.int64)) for m in MEASURES), listed],
@@ -143,28 +123,20 @@ def judge_texts(docs: DataFrame, text: str = "text", host: str = "source",
     ``boilerplate`` (hashes of the lines to remove) and ``kept``.
 
     A line is boilerplate if more than ``host_texts`` different texts of the
-    host hold it, however many others the host has.  Texts that are near copies
-    of more than ``host_texts`` others do not count.
+    host hold it, however many others the host has.  Of these texts the one
+    with the smallest tag keeps the line.
     """
     kind = docs.schema[host].dataType.simpleString()
     facts = (docs.select(docs[host].alias("host"), text_tag(docs[text]).alias("tag"), docs[text].alias("text"))
              .mapInArrow(_facts, f"host {kind}, tag bigint, " + ", ".join(f"{m} bigint" for m in MEASURES)
-                         + ", lines array<struct<hash: bigint, words: bigint, keys: array<bigint>>>"))
+                         + ", lines array<struct<hash: bigint, words: bigint>>"))
     facts = stored(facts.groupBy("host", "tag").agg(
         *(F.first(c).alias(c) for c in (*MEASURES, "lines"))))
     lines = facts.select("host", "tag", F.inline("lines"))
-    usual = (facts.select("host", F.explode(F.array_distinct(F.flatten("lines.keys"))).alias("key"))
-             .groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > host_texts))
-    shared = (lines.select("host", "tag", F.struct("hash", "words").alias("line"), F.explode("keys").alias("key"))
-              .alias("l").join(usual.alias("u"), F.expr("l.host <=> u.host and l.key = u.key"))
-              .groupBy("l.host", "l.tag").agg(F.collect_set("line").alias("shared")))
-    shared_words = F.coalesce(F.aggregate("shared", F.lit(0).cast("long"), lambda n, x: n + x["words"]), F.lit(0))
-    different = (facts.alias("f").join(shared.alias("s"), F.expr("f.host <=> s.host and f.tag = s.tag"), "left")
-                 .where(shared_words < F.col("n_words") * COPIED_SHARE).select("f.host", "lines"))
-    common = (different.select("host", F.explode("lines.hash").alias("hash"))
-              .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > host_texts)
-              .select("host", "hash"))
-    removed = (lines.alias("l").join(common.alias("c"), F.expr("l.host <=> c.host and l.hash = c.hash"))
+    common = (lines.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"), F.min("tag").alias("first"))
+              .where(F.col("n") > host_texts))
+    removed = (lines.alias("l").join(common.alias("c"), F.expr(
+        "l.host <=> c.host and l.hash = c.hash and l.tag <> c.first"))
                .groupBy("l.host", "l.tag").agg(F.collect_list("l.hash").alias("boilerplate"),
                                                F.sum("words").alias("removed_words")))
     base = (F.col("n_words") < LEAST_WORDS) | (
@@ -188,19 +160,19 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
 
 def _without_lines(batches):
     for batch in batches:
-        texts, drops = batch.column(1).to_pylist(), batch.column(2).to_pylist()
         for part in text_slices(batch.column(1)):
-            own = range(part.first, part.first + len(part))
-            if not any(drops[i] for i in own):
-                continue
-            lines = Lines(part, words_of(part, SPACED_LOWER))
-            edges = np.searchsorted(lines.text, np.arange(len(part) + 1))
-            for i, a, b in zip(own, edges, edges[1:]):
-                if drops[i]:
-                    gone = np.isin(lines.hashes[a:b].view(np.int64), drops[i]) & (
-                        lines.end_word[a:b] > lines.first_word[a:b])
-                    texts[i] = "\n".join(x for x, out in zip(texts[i].split("\n"), gone) if not out)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
+            rows = batch.slice(part.first, len(part))
+            texts, drops = rows.column(1), rows.column(2).to_pylist()
+            if any(drops):
+                lines, texts = Lines(part, words_of(part, SPACED_LOWER)), texts.to_pylist()
+                edges = np.searchsorted(lines.text, np.arange(len(part) + 1))
+                for i, a, b in zip(range(len(part)), edges, edges[1:]):
+                    if drops[i]:
+                        gone = np.isin(lines.hashes[a:b].view(np.int64), drops[i]) & (
+                            lines.end_word[a:b] > lines.first_word[a:b])
+                        texts[i] = "\n".join(x for x, out in zip(texts[i].split("\n"), gone) if not out)
+                texts = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([rows.column(0), texts], names=["row", "text"])
 
 
 def clean_documents(docs: DataFrame, text: str = "text", host: str = "source", **limits) -> DataFrame:

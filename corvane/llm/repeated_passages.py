@@ -1,19 +1,23 @@
 """Remove passages of 100 bytes and more that stand earlier in the corpus.
 
-Passages are compared by hashes at anchors.  Every stretch of 100 bytes picks
-one position inside itself: the smallest hash of a 25-byte seed.  Equal
-stretches pick the same position, so it is enough to compare the picked
-positions, one in about forty:
-
-1. hash 25-byte seeds and drop positions whose seed is unique;
-2. hash the whole surroundings that a position answers for.  All but the first
+Passages are ranked by hashes at anchors, over lengths that grow until a rank is
+unique or covers the whole passage.  Every stretch of 100 bytes picks one
+position inside itself: the smallest hash of a 25-byte seed.  Equal stretches
+pick the same position, so it is enough to compare the picked positions, one
+in about forty:
+
+1. rank 25-byte seeds and drop positions whose seed is unique;
+2. rank the whole surroundings that a position answers for.  All but the first
    of equal surroundings are repeats.  Firsts whose seed leads to one kind of
    surroundings only are settled as well;
-3. for the starts that are left, hash 100 bytes and drop the unique ones.  Again all but the first
+3. rank 62 bytes to either side of what is left and drop what is unique;
+4. rank the 100 bytes from every start that is left.  Again all but the first
    are repeats.
 
-Spark compares the hashes by grouping instead of sorting.
-Every step reads the documents where they lie and shuffles only positions.
+Spark compares the ranks by grouping instead of sorting.  Every step reads the
+documents where they lie and shuffles only positions.  Of positions with equal
+ranks in one slice of a task only the first goes on, so neither a text that
+repeats itself nor a passage that many documents share gathers in one place.
 Positions that may matter to the next step are kept in a Bloom filter of
 bounded size; where it errs, the step compares a few positions too many.
 """
@@ -23,7 +27,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,13 +71,17 @@ class Picks:
                             ^ mixed((self.at - self.first).astype(np.uint64)))
 
 
-def _marks(batch, part, text: np.ndarray, place: np.ndarray) -> tuple[pa.Array, pa.Array]:
+def _long(values: np.ndarray) -> pa.Array:
+    return pa.array(np.ascontiguousarray(values).view(np.int64))
+
+
+def _marks(batch, part, text: np.ndarray, place: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Keys, and the position in the order of rows with equal keys: the
     text's tag, then the byte in the text."""
     rows = pa.array(part.first + text)
     tags = batch.column(1).take(rows).to_numpy().view(np.uint64)
-    return batch.column(0).take(rows), pa.array(
-        ((tags >> np.uint64(33) << np.uint64(31)) | (place - part.offsets[text]).astype(np.uint64)).view(np.int64))
+    return batch.column(0).take(rows), (
+        (tags >> np.uint64(33) << np.uint64(31)) | (place - part.offsets[text]).astype(np.uint64)).view(np.int64)
 
 
 def _scan(rows: DataFrame, fields: str, emit) -> DataFrame:
@@ -87,8 +96,36 @@ def _scan(rows: DataFrame, fields: str, emit) -> DataFrame:
     return rows.mapInArrow(run, fields)
 
 
-def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(values).view(np.int64))
+def _ranked(batch, part, text: np.ndarray, first: np.ndarray, last: np.ndarray, ranks: np.ndarray,
+            seeds: np.ndarray) -> list[pa.Array]:
+    """(key, mark, more, rank, seed) of the stretches that start from ``first``
+    to ``last``.  Those that stand earlier in the slice have no rank: they are
+    repeats already, and neighbours among them are one row."""
+    keys, marks = _marks(batch, part, text, first)
+    place = pc.rank(keys, null_placement="at_start", tiebreaker="dense").to_numpy()
+    order = np.lexsort((marks, place, ranks))
+    new = order[np.diff(ranks[order], prepend=~ranks[order[:1]]) != 0]
+    known = np.ones(len(ranks), bool)
+    known[new] = False
+    known = np.flatnonzero(known)
+    joined = (text[known][1:] == text[known][:-1]) & (first[known][1:] <= last[known][:-1] + 1)
+    starts = np.flatnonzero(np.concatenate([[True], ~joined])[:len(known)])
+    ends = np.append(starts[1:], len(known))[:len(starts)] - 1
+    on = np.concatenate([new, known[starts]])
+    more = np.concatenate([(last - first)[new], last[known[ends]] - first[known[starts]]])
+    none = pa.array(np.arange(len(on)) >= len(new))
+    return [keys.take(pa.array(on)), pa.array(marks[on]), pa.array(more.astype(np.int32)),
+            *(pc.if_else(none, pa.scalar(None, pa.int64()), _long(x[on])) for x in (ranks, seeds))]
+
+
+def _repeated(hashes: DataFrame) -> DataFrame:
+    """Those of (hash, n) that occur more than once."""
+    return hashes.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
+
+
+def _counts(hashes: np.ndarray) -> list[pa.Array]:
+    values, n = np.unique(hashes, return_counts=True)
+    return [_long(values), pa.array(n)]
 
 
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
@@ -102,67 +139,67 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", leng
     spark = docs.sparkSession
     rows = docs.select(docs[key].alias("key"), text_tag(docs[text]).alias("tag"), docs[text].alias("text"),
                        F.xxhash64(docs[key]).alias("who"))
-    kind = rows.schema["key"].dataType.simpleString()
-    order = F.struct("key", "mark")  # null keys sort first
+    fields = f"key {rows.schema['key'].dataType.simpleString()}, mark bigint, more int, rank bigint, seed bigint"
+
+    def numbered(found: DataFrame) -> DataFrame:
+        """1 for the first stretch of each rank; null keys sort first."""
+        same = Window.partitionBy("rank", F.when(F.col("rank").isNull(), F.col("mark")))
+        nth = F.row_number().over(same.orderBy("key", "mark"))
+        return found.withColumn("nth", F.when(F.col("rank").isNull(), 2).otherwise(nth))
 
-    def share(table):
-        return spark.sparkContext.broadcast(table)
+    def share(hashes):
+        return spark.sparkContext.broadcast(bit_table.build(stored(hashes), filter_bytes))
 
     # 1. Seeds that occur more than once.
-    seeds = _scan(rows, "seed bigint", lambda batch, part: [_long(Picks(part, length).seeds)])
-    seeds = stored(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
-    repeated = share(bit_table.build(seeds, filter_bytes))
+    repeated = share(_repeated(_scan(rows, "hash bigint, n bigint",
+                                     lambda batch, part: _counts(Picks(part, length).seeds))))
 
     # 2. Surroundings: the first of each kind, and the repeats.
     def surroundings(batch, part):
         picks = Picks(part, length)
         on = np.flatnonzero(repeated.value.has(picks.seeds))
-        keys, marks = _marks(batch, part, picks.text[on], picks.first[on])
-        return [keys, marks, _long(picks.seeds[on]), _long(picks.around[on]),
-                pa.array((picks.last - picks.first)[on].astype(np.int32))]
-
-    around = stored(_scan(rows, f"key {kind}, mark bigint, seed bigint, around bigint, more int", surroundings))
-    firsts = around.groupBy("around").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"),
-                                          F.first("seed").alias("seed"))
-    firsts = stored(firsts)
-    same = "a.around = f.around and not (a.key <=> f.first.key and a.mark = f.first.mark)"
-    copies = (around.alias("a").join(firsts.where("n > 1").alias("f"), F.expr(same))
-              .select("a.key", "a.mark", "more"))
-
-    # 3. Starts whose seed has several kinds of surroundings.
+        return _ranked(batch, part, *(x[on] for x in (picks.text, picks.first, picks.last, picks.around, picks.seeds)))
+
+    around = stored(numbered(_scan(rows, fields, surroundings)))
+    firsts = around.where("nth = 1")
+
+    # 3. Sides of the anchors whose seed has several kinds of surroundings.
     several = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("seed")
-    unsettled = stored(firsts.join(several, "seed").select(
-        F.expr("around ^ xxhash64(first.key) ^ first.mark").alias("run")))
-    left = share(bit_table.build(unsettled, filter_bytes))
-    half = length // 2
+    left = share(firsts.join(several, "seed").select(F.expr("rank ^ xxhash64(key) ^ mark").alias("run")))
+    side = (length - length // 4) // 2
 
-    def ranks(batch, part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, place and rank of every start that is left."""
+    def unsettled(batch, part) -> tuple[Picks, np.ndarray, np.ndarray, np.ndarray]:
+        """The anchors that are left, and the ranks to their right and left."""
         picks = Picks(part, length)
         _, marks = _marks(batch, part, picks.text, picks.first)
         who = batch.column(3).take(pa.array(part.first + picks.text)).to_numpy().view(np.uint64)
-        on = np.flatnonzero(left.value.has(picks.around ^ who ^ marks.to_numpy().view(np.uint64)))
-        sizes = (picks.last - picks.first + 1)[on]
-        place = np.repeat(picks.first[on] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        head, tail = picks.hashes(place, place + half), picks.hashes(place + half, place + length)
-        return np.repeat(picks.text[on], sizes), place, mixed(head * np.uint64(3) + tail)
+        on = np.flatnonzero(left.value.has(picks.around ^ who ^ marks.view(np.uint64)))
+        at, end = picks.at[on], part.offsets[picks.text[on] + 1]
+        right = picks.hashes(at, np.minimum(at + picks.seed + side, end))
+        before = picks.hashes(np.maximum(at - side, part.offsets[picks.text[on]]), at + picks.seed)
+        return picks, on, right, before + np.uint64(1)
+
+    def sides(batch, part):
+        return _counts(np.concatenate(unsettled(batch, part)[2:]))
 
-    once = _scan(rows, "rank bigint", lambda batch, part: [_long(ranks(batch, part)[2])])
-    twice = once.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
-    shared = share(bit_table.build(stored(twice), filter_bytes))
+    shared = share(_repeated(_scan(rows, "hash bigint, n bigint", sides)))
 
+    # 4. Every start whose side is shared.
     def starts(batch, part):
-        text, place, rank = ranks(batch, part)
-        on = np.flatnonzero(shared.value.has(rank))
-        return [*_marks(batch, part, text[on], place[on]), _long(rank[on])]
-
-    ranked = stored(_scan(rows, f"key {kind}, mark bigint, rank bigint", starts))
-    earliest = ranked.groupBy("rank").agg(F.min(order).alias("first"))
-    others = (ranked.alias("a").join(earliest.alias("f"), F.expr(
-        "a.rank = f.rank and not (a.key <=> f.first.key and a.mark = f.first.mark)"))
-        .select("a.key", "a.mark", F.lit(0).alias("more")))
+        picks, on, right, before = unsettled(batch, part)
+        right, before = shared.value.has(right), shared.value.has(before)
+        sizes = (picks.last - picks.first + 1)[on]
+        place = np.repeat(picks.first[on] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        # From here on a stretch covers all of the right side, before it the left.
+        covers = place >= np.repeat(picks.at[on] - side, sizes)
+        keep = np.where(covers, np.repeat(right, sizes), np.repeat(before, sizes))
+        place, text = place[keep], np.repeat(picks.text[on], sizes)[keep]
+        ranks = picks.hashes(place, place + length)
+        return _ranked(batch, part, text, place, place, ranks, ranks)[:4]
+
+    single = numbered(_scan(rows, fields.removesuffix(", seed bigint"), starts))
     offset = F.col("mark").bitwiseAND(F.lit(int(_OFFSET)))
-    return copies.unionByName(others).select(
+    return around.drop("seed").unionByName(single).where("nth > 1").select(
         "key", F.shiftrightunsigned("mark", 31).alias("tag"), offset.cast("int").alias("first"),
         (offset + F.col("more")).cast("int").alias("last"))
 

@@ -175,7 +175,7 @@ def _sign(batches):
             hashes, first = shingles(part)
             has = np.flatnonzero(np.diff(first))
             values = signatures(hashes, first)
-            bands = values.reshape(len(has), -1, BAND).astype(np.uint64)
+            bands = values.reshape(len(has), HASHES // BAND, BAND).astype(np.uint64)
             keys = mixed(sum(mixed(bands[:, :, k] + np.uint64(k << 32)) for k in range(BAND))
                          + np.arange(HASHES // BAND, dtype=np.uint64)).view(np.int64)
             tags = batch.column(0).slice(part.first, len(part)).take(pa.array(has))

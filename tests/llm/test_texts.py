@@ -130,18 +130,23 @@ def test_boilerplate_lines(spark):
 
     pages = [f"Menu  Home About\n{text(i, 60)}\nend{i}" for i in range(30)]  # keep all but the first line
     empty = ["menu home about\n" * 30 + f"own{i}" for i in range(3)]  # mostly boilerplate
-    copies = [text(999, 60) + f"\n{i}x" for i in range(40)]  # near copies aren't boilerplate
+    copies = [text(999, 60) + f"\n{i}x" for i in range(40)]  # of edited copies one is left whole
     docs = frame(spark, pages + empty + copies)
     kept = quality_rules.clean_documents(docs).orderBy("doc_id")
     assert kept.columns == docs.columns
-    assert [r.text for r in kept.collect()] == [p.split("\n", 1)[1] for p in pages] + copies
+    texts = [r.text for r in kept.collect()]
+    cut = [p.split("\n", 1)[1] for p in pages]
+    assert len(texts) == 31 and texts[30] in copies
+    assert sum(t != c for t, c in zip(texts, cut)) <= 1  # the first text that has the menu keeps it
+    assert all(t in (c, p) for t, c, p in zip(texts, cut, pages))
 
 
 def test_boilerplate_of_a_large_host(spark):
     own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(600)]
     docs = frame(spark, [f"Home News Contact\n{t}" if i < 30 else t for i, t in enumerate(own)])
     found = quality_rules.judge_documents(docs).orderBy("doc_id").collect()
-    assert [r.removed_words for r in found] == [3] * 30 + [0] * 570
+    assert sorted(r.removed_words for r in found[:30]) == [0] + [3] * 29
+    assert [r.removed_words for r in found[30:]] == [0] * 570
 
 
 def test_long_boilerplate_is_found(spark):
@@ -150,12 +155,12 @@ def test_long_boilerplate_is_found(spark):
     def text(n):
         return " ".join(f"w{draw.randint(0, 10**6)}" for _ in range(n))
 
-    licence, cookies, article = text(70), text(60), text(300).split()
+    licence, cookies = text(70), text(60)
     pages = [f"Home News Contact\n{licence}\n{text(60)}\n{cookies}" for _ in range(30)]  # mostly boilerplate
-    edited = ["\n".join(" ".join("x" + w if draw.random() < 0.01 else w for w in article[k:k + 100])
-                        for k in (0, 100, 200)) for _ in range(90)]  # near copies keep their lines
-    found = quality_rules.judge_documents(frame(spark, pages + edited)).orderBy("doc_id").collect()
-    assert [(r.removed_words, r.kept) for r in found] == [(133, False)] * 30 + [(0, True)] * 90
+    template = [f"{licence} {cookies} {licence}\n{text(8)}" for _ in range(30)]  # nearly nothing else
+    found = quality_rules.judge_documents(frame(spark, pages + template)).orderBy("doc_id").collect()
+    for rows, removed in ((found[:30], 133), (found[30:], 200)):
+        assert sorted((r.removed_words, r.kept) for r in rows) == [(0, True)] + [(removed, False)] * 29
 
 
 @pytest.mark.parametrize("copies", [0, 300])
