@@ -10,12 +10,12 @@ SEGMENT_BITS = 23
 PROBES = 4
 
 
-def _places(hashes: np.ndarray, probes: int) -> list[np.ndarray]:
-    """Bit positions of each hash within its segment."""
-    low = hashes & np.uint64(0xFFFFFFFF)
-    step = (hashes >> np.uint64(20)) | np.uint64(1)
-    mask = np.uint64((1 << SEGMENT_BITS) - 1)
-    return [(low + np.uint64(k) * step) & mask for k in range(probes)]
+def _place(hashes: np.ndarray, probe: int) -> np.ndarray:
+    """Bit positions within the segment.  All bits of a hash lie in one cache
+    line, 512 bits that its lower half picks."""
+    low = hashes & np.uint64((1 << SEGMENT_BITS) - 1)
+    step = (hashes >> np.uint64(SEGMENT_BITS)) | np.uint64(1)
+    return (low & ~np.uint64(511)) | ((low + np.uint64(probe) * step) & np.uint64(511))
 
 
 class BitTable:
@@ -32,12 +32,19 @@ class BitTable:
 
     def has_in(self, segment: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The same for hashes that were dealt to segments in another way."""
-        found = np.ones(len(hashes), bool)
-        for place in _places(hashes, self._probes):
-            byte = self._bits[segment, (place >> np.uint64(3)).astype(np.int64)]
-            found &= (byte >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        found = self._set(segment, hashes, 0)
+        on = np.flatnonzero(found)
+        for probe in range(1, self._probes):
+            here = self._set(segment[on], hashes[on], probe)
+            found[on[~here]] = False
+            on = on[here]
         return found
 
+    def _set(self, segment: np.ndarray, hashes: np.ndarray, probe: int) -> np.ndarray:
+        place = _place(hashes, probe)
+        byte = self._bits[segment, (place >> np.uint64(3)).astype(np.int64)]
+        return (byte >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
 
 def segment_of(hashes: np.ndarray, count: int) -> np.ndarray:
     return (hashes >> np.uint64(40)) % np.uint64(count)
@@ -46,8 +53,8 @@ def segment_of(hashes: np.ndarray, count: int) -> np.ndarray:
 def segment_bits(hashes: np.ndarray, probes: int = PROBES) -> bytes:
     """One segment's bits, packed, with these hashes in it."""
     bits = np.zeros(1 << SEGMENT_BITS, bool)
-    for place in _places(hashes, probes):
-        bits[place] = True
+    for probe in range(probes):
+        bits[_place(hashes, probe)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 

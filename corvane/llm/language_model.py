@@ -5,7 +5,7 @@ once for each level from 1 to 1 + floor(log2 c).  The filter is broadcast; a
 worker reads a count back by probing level after level until one is missing.
 An n-gram has at most as many levels as occurrences, which bounds the filter.
 A word's probability mixes that of its bigram with that of the word alone.
-The most frequent words have exact counts in a table; the filter has the others.
+The most frequent words have their counts in a table; the filter has the others.
 
 The filter grows with the corpus.  Beyond ``filter_bytes`` it is cut into
 blocks by hash, and each block scores its own bigrams in a pass of its own,
@@ -24,9 +24,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corvane.llm.bit_table import SEGMENT_BITS, BitTable, segment_bits, segment_of
-from corvane.llm.text import mixed, stored, text_slices, text_tag
+from corvane.llm.text import mixed, stored, text_slices
 from corvane.llm.words import SPACED_LOWER, words_of
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -184,77 +185,84 @@ def _with_rare_counts(rows: DataFrame, table, block) -> DataFrame:
     return rows.mapInArrow(run, rows.schema)
 
 
+def _log_chances(tokens: Tokens, words: WordTable, levels: LevelFilter, rare: np.ndarray | None,
+                 weight: float, texts: int) -> np.ndarray:
+    """For each text, the log-probabilities of the bigrams that the block holds.
+    ``rare`` has the counts of words outside the table; without it the block,
+    which must be the whole filter, is asked."""
+    on = np.flatnonzero(levels.holds(tokens.pairs))
+    seen = words.find(tokens.hashes)
+    outside = seen < 0
+    # The table rounds as the filter does, so its size doesn't change scores.
+    seen = np.where(seen > 0, np.exp2(np.floor(np.log2(np.maximum(seen, 1)))), 0).astype(np.int64)
+    seen[outside] = levels.counts(tokens.alone(tokens.hashes[outside])) if rare is None else rare
+    # The last token is an end, which is also what the first follows.
+    own, before = seen[on], np.roll(seen, 1)[on]
+    pair = levels.counts(tokens.pairs[on])
+    chance = (weight * pair / np.maximum(np.maximum(before, pair), 1)
+              + (1 - weight) * (own + ADDED) / words.scale)
+    return np.bincount(tokens.text[on], np.log10(chance), texts)
+
+
+def _rare_of(batch, part) -> np.ndarray | None:
+    known = batch.column(batch.schema.get_field_index("rare")).slice(part.first, len(part)).to_pylist()
+    return None if None in known else np.frombuffer(b"".join(known), np.int64)
+
+
 def _scored(rows: DataFrame, table, block, weight: float) -> DataFrame:
-    """Add the log-probabilities of the bigrams that the block holds.  A block
-    that is the whole filter also has the counts of the rare words."""
+    """Add the log-probabilities of the bigrams that the block holds."""
 
     def run(batches):
-        words, levels = table.value, block.value
         for batch in batches:
-            score = batch.column(batch.schema.get_field_index("score")).to_numpy().copy()
+            where = batch.schema.get_field_index("score")
+            score = batch.column(where).to_numpy().copy()
             for part in text_slices(batch.column(batch.schema.get_field_index("text"))):
-                tokens = Tokens(part)
-                on = np.flatnonzero(levels.holds(tokens.pairs))
-                seen = words.find(tokens.hashes)
-                rare = seen < 0
-                if levels.n == levels.count:
-                    seen[rare] = levels.counts(tokens.alone(tokens.hashes[rare]))
-                else:
-                    known = batch.column(batch.schema.get_field_index("rare"))
-                    seen[rare] = np.frombuffer(b"".join(known.slice(part.first, len(part)).to_pylist()), np.int64)
-                # The last token is an end, which is also what the first follows.
-                own, before = seen[on], np.roll(seen, 1)[on]
-                pair = levels.counts(tokens.pairs[on])
-                chance = (weight * pair / np.maximum(np.maximum(before, pair), 1)
-                          + (1 - weight) * (own + ADDED) / words.scale)
-                score[part.first:part.first + len(part)] += np.bincount(
-                    tokens.text[on], np.log10(chance), len(part))
-            columns = [pa.array(score) if n == "score" else batch.column(i)
-                       for i, n in enumerate(batch.schema.names)]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+                score[part.first:part.first + len(part)] += _log_chances(
+                    Tokens(part), table.value, block.value, _rare_of(batch, part), weight, len(part))
+            yield batch.set_column(where, "score", pa.array(score))
 
     return rows.mapInArrow(run, rows.schema)
 
 
-def _word_scores(rows: DataFrame, counts: DataFrame, table) -> DataFrame:
-    """(tag, n_tokens, n_known, logs) of each different text, where logs sums
-    log10(count + 0.1).  Only words outside the table are looked up by a join;
-    each of them is rare, so no key of it is hot."""
+def _totals(rows: DataFrame, counts: DataFrame, table, block, weight: float) -> DataFrame:
+    """(key, n_tokens, n_known, logs, score) of each row, where logs sums
+    log10(count + 0.1).  This pass also adds the last block's bigrams.  Only
+    words outside the table are looked up by a join; each of them is rare, so
+    no key of it is hot."""
+    kind = rows.schema["key"].dataType
+    names = ["key", "row", "word", "times", "known", "logs", "score"]
 
     def run(batches):
         for batch in batches:
-            tags = batch.column(0).to_numpy()
-            for part in text_slices(batch.column(1)):
-                tokens, own = Tokens(part), tags[part.first:part.first + len(part)]
+            column = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
+            for part in text_slices(column["text"]):
+                tokens, own = Tokens(part), {n: c.slice(part.first, len(part)) for n, c in column.items()}
+                score = own["score"].to_numpy() + _log_chances(
+                    tokens, table.value, block.value, _rare_of(batch, part), weight, len(part))
                 n = table.value.find(tokens.hashes)
                 rare = n < 0
-                keys = np.rec.fromarrays([tokens.text[rare], tokens.hashes[rare].view(np.int64)], names="text,word")
-                keys, times = np.unique(keys, return_counts=True)
+                words = np.rec.fromarrays([tokens.text[rare], tokens.hashes[rare].view(np.int64)], names="text,word")
+                words, times = np.unique(words, return_counts=True)
                 logs = np.bincount(tokens.text[~rare], np.log10(n[~rare] + ADDED), len(part))
                 known = np.bincount(tokens.text[~rare], minlength=len(part))
                 size = np.bincount(tokens.text, minlength=len(part))
-                none = pa.nulls(len(part), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own), none, pa.array(size), pa.array(known), pa.array(logs)],
-                    names=["tag", "word", "times", "known", "logs"])
+                    [own["key"], own["row"], pa.nulls(len(part), pa.int64()), pa.array(size), pa.array(known),
+                     pa.array(logs), pa.array(score)], names=names)
+                zero = np.zeros(len(words))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[keys["text"]]), pa.array(keys["word"].copy()), pa.array(times),
-                     pa.array(np.zeros(len(keys), np.int64)), pa.array(np.zeros(len(keys)))],
-                    names=["tag", "word", "times", "known", "logs"])
-
-    found = rows.select("tag", "text").mapInArrow(
-        run, "tag bigint, word bigint, times bigint, known bigint, logs double")
-    found = stored(found)
-    whole = found.where("word is null").select("tag", F.col("times").alias("size"), "known", "logs")
-    rare = (found.where("word is not null").select("tag", "word", "times").join(counts, "word", "left")
-            .select("tag", F.lit(0).cast("long").alias("size"),
-                    F.when(F.col("n").isNull(), 0).otherwise(F.col("times")).alias("known"),
-                    (F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("logs")))
-    copies = whole.groupBy("tag").agg(F.count(F.lit(1)).alias("copies"))
-    return (whole.unionByName(rare).groupBy("tag").agg(*(F.sum(c).alias(c) for c in ("size", "known", "logs")))
-            .join(copies, "tag").select("tag", (F.col("size") / F.col("copies")).cast("long").alias("n_tokens"),
-                                        (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
-                                        (F.col("logs") / F.col("copies")).alias("logs")))
+                    [pa.nulls(len(words), own["key"].type), own["row"].take(pa.array(words["text"])),
+                     pa.array(words["word"].copy()), pa.array(times), pa.array(zero.astype(np.int64)),
+                     pa.array(zero), pa.array(zero)], names=names)
+
+    types = [kind, *[T.LongType()] * 4, *[T.DoubleType()] * 2]
+    found = stored(rows.mapInArrow(run, T.StructType([T.StructField(n, t) for n, t in zip(names, types)])))
+    rare = (found.where("word is not null").join(counts, "word", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more"),
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more_logs")))
+    return found.where("word is null").join(rare, "row", "left").select(
+        "key", F.col("times").alias("n_tokens"), (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))).alias("logs"), "score")
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
@@ -269,7 +277,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     rows at all are scored by a uniform guess.
     """
     context = docs.sparkSession.sparkContext
-    rows = docs.select(docs[key].alias("key"), text_tag(docs[text]).alias("tag"), docs[text].alias("text"))
+    rows = docs.select(docs[key].alias("key"), F.monotonically_increasing_id().alias("row"), docs[text].alias("text"))
     learnt = docs.where(training).select(docs[text].alias("text"))
 
     counts = stored(count_words(learnt))
@@ -293,10 +301,8 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     if len(blocks) > 1:
         for block in blocks:
             scored = _with_rare_counts(scored, table, block)
-    for block in blocks:
+    for block in blocks[:-1]:
         scored = _scored(scored, table, block, pair_weight)
-
-    base = _word_scores(rows, counts, table)
-    return scored.select("key", "tag", "score").join(base, "tag").select(
+    return _totals(scored, counts, table, blocks[-1], pair_weight).select(
         F.col("key").alias(key), "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * float(np.log10(words.scale))).alias("base_score"), "score")

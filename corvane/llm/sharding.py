@@ -3,9 +3,8 @@
 Documents with equal texts form a group that stays together.  Each group has a
 size in bytes, tokens and rows; it goes to the shard whose remaining capacity
 has the largest dot product with that size.  Small groups are packed by the
-bundle, and a group too large for one shard's balance is dealt out in pieces,
-so the driver places a bounded number of units however many documents there
-are.
+bundle, and a group that no shard can hold is dealt out in pieces, so the driver
+places a bounded number of units however many documents there are.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from corvane.llm.text import stored
 
 BUNDLES = 4096
 UNITS_PER_SHARD = 64
-WHOLE_SHARE = 0.25
 
 
 def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -40,8 +38,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
     ``size`` is the text's bytes plus one, ``slot`` counts the rows of a shard
     from 0 without gaps.  ``tokens`` is a column over ``docs`` that estimates
     a document's tokens; by default its words.  A null text has no bytes and
-    no tokens.  Repeated rows and null keys are placed like any others.  A
-    group larger than a quarter of a shard is split.
+    no tokens.  Repeated rows and null keys are placed like any others.  Only
+    a group larger than a whole shard is split.
     """
     spark = docs.sparkSession
     raw = F.coalesce(docs[text], F.lit(""))
@@ -59,7 +57,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
     # At most 3 * units groups can hold more than 1 / units of one measure.
     large = (rows.groupBy("group").agg(*measures).withColumn("share", share)
              .where(F.col("share") > 1 / units)
-             .select("group", F.when(F.col("share") > WHOLE_SHARE / shards, F.ceil(F.col("share") * units))
+             .select("group", F.when(F.col("share") > 1 / shards, F.ceil(F.col("share") * units))
                      .otherwise(1).alias("pieces")).collect())
     large = spark.createDataFrame([(r[0], int(r[1])) for r in large], "group bigint, pieces int")
     dealt = (rows.join(F.broadcast(large), "group", "left")

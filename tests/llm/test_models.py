@@ -45,8 +45,8 @@ def test_words_outside_the_table(spark):
         found = language_model.score_documents(docs, F.col("doc_id") > 1, **sizes)
         return [r.score for r in found.where("doc_id < 4").orderBy("doc_id").collect()]
 
-    exact, looked_up = scores(), scores(table_words=10)
-    assert looked_up[:2] == pytest.approx(exact[:2], abs=0.4)  # counts are rounded to powers of two
+    in_table, looked_up = scores(), scores(table_words=10)
+    assert looked_up == pytest.approx(in_table, rel=1e-3)  # the filter rarely errs
     assert scores(table_words=10, filter_bytes=1 << 20) == pytest.approx(looked_up)
 
 

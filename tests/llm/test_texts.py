@@ -157,9 +157,9 @@ def test_long_boilerplate_is_found(spark):
 
     licence, cookies = text(70), text(60)
     pages = [f"Home News Contact\n{licence}\n{text(60)}\n{cookies}" for _ in range(30)]  # mostly boilerplate
-    template = [f"{licence} {cookies} {licence}\n{text(8)}" for _ in range(30)]  # nearly nothing else
+    template = [f"{licence} {cookies}\n{text(8)}" for _ in range(30)]  # nearly nothing else
     found = quality_rules.judge_documents(frame(spark, pages + template)).orderBy("doc_id").collect()
-    for rows, removed in ((found[:30], 133), (found[30:], 200)):
+    for rows, removed in ((found[:30], 133), (found[30:], 130)):
         assert sorted((r.removed_words, r.kept) for r in rows) == [(0, True)] + [(removed, False)] * 29
 
 
@@ -174,6 +174,25 @@ def test_shards(spark, copies):
     assert all(sorted(own) == list(range(len(own))) for _, own in rows.groupby("shard")["slot"])
 
 
+def test_equal_texts_share_a_shard(spark):
+    texts = ["same " * 30] * 60 + [f"{i} " * 30 for i in range(300)]  # over half of a shard, under a whole one
+    rows = sharding.assign_shards(frame(spark, texts), 4).where("doc_id < 60").collect()
+    assert len({r.shard for r in rows}) == 1
+
+
+@pytest.mark.parametrize("texts", [[None, "", "!!", "- -"], ["..."]])
+def test_texts_without_words_are_linked_if_equal_only(spark, texts):
+    found = similarity_join.near_duplicates(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == ([(0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 0)] if len(texts) > 1 else [(0, 0, 0)])
+
+
+def test_repetitive_texts(spark):
+    docs = frame(spark, ["x" * 400_000, "the same words again, " * 20_000, "x" * 150])
+    found = repeated_passages.cut_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans) for r in found] == [
+        (400_000, 399_999, 1), (440_000, 440_000 - 22, 1), (150, 150, 1)]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     for run in (repeated_passages.cut_repeats, similarity_join.near_duplicates, similarity_join.one_of_each,
