@@ -26,32 +26,62 @@ _cut = checkpointed
 class _Rounds:
     """Keeps the state of an iterative job recoverable and its plan small.
 
-    Every ``every`` rounds the state is checkpointed, which cuts the lineage
-    that a lost executor would replay and keeps the logical plan from
-    growing with the rounds; in between it is persisted.  Checkpointing
-    every round measured fastest: planning a plan that grows with the
-    rounds costs more than writing the state.
+    Every round the state is checkpointed, which cuts the lineage that a lost
+    executor would replay and keeps the logical plan from growing with the
+    rounds.  Planning a plan that grows costs more than writing the state.
     """
 
-    def __init__(self, every: int = 1):
-        self.every, self.n, self.held = every, 0, []
+    def __init__(self):
+        self.held = None
 
     def keep(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        if self.n % self.every == 0:
-            out = _cut(df)
-        else:
-            out = df.persist()
-            out.count()
-        for old in self.held:
-            old.unpersist()
-        self.held = [out]
+        out = _cut(df)
+        if self.held is not None:
+            self.held.unpersist()
+        self.held = out
         return out
 
+
+class PlacedEdges:
+    """Edges that are dealt to tasks by source node once and stay there.
+
+    Every round of an iterative job joins its rows with the same edges.  They
+    are partitioned by ``src``, sorted and persisted, so a round moves only its
+    own rows.  A node with more edges than a fair share of a task has them cut
+    into blocks that different tasks hold; the rows of such a node go to all
+    its blocks.  At most ``BLOCKS_PER_TASK`` nodes for each task can be that busy.
+    """
+
+    BLOCKS_PER_TASK = 4
+
+    def __init__(self, edges: DataFrame):
+        spark = edges.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        fair = max(1000, edges.count() // (tasks * self.BLOCKS_PER_TASK))
+        busy = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > fair)
+                .select("src", F.ceil(F.col("n") / fair).cast("int")).collect())
+        self._busy = spark.createDataFrame(
+            busy, f"_busy {edges.schema['src'].dataType.simpleString()}, _blocks int") if busy else None
+        keys = ["src"]
+        if busy:
+            edges = (edges.join(F.broadcast(self._busy), F.col("src") == F.col("_busy"), "left")
+                     .withColumn("_block", F.expr("coalesce(pmod(xxhash64(dst), _blocks), 0)"))
+                     .drop("_busy", "_blocks"))
+            keys.append("_block")
+        self._edges = edges.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+
+    def leaving(self, rows: DataFrame) -> DataFrame:
+        """The rows, each with every edge that leaves its ``node``."""
+        if self._busy is None:
+            return rows.join(self._edges, rows["node"] == self._edges["src"])
+        spread = (rows.join(F.broadcast(self._busy), F.col("node") == F.col("_busy"), "left")
+                  .withColumn("_at", F.explode(F.expr("sequence(0L, coalesce(_blocks, 1) - 1L)")))
+                  .drop("_busy", "_blocks"))
+        return spread.join(self._edges, (F.col("node") == F.col("src")) & (F.col("_at") == F.col("_block"))
+                           ).drop("_at", "_block")
+
     def release(self) -> None:
-        for old in self.held:
-            old.unpersist()
-        self.held = []
+        self._edges.unpersist()
 
 
 def graph_nodes_of(edges: DataFrame) -> DataFrame:
@@ -95,12 +125,16 @@ def seed_distances(nodes: DataFrame, source: str, with_path: bool = True) -> Dat
     return nodes.filter(F.col("node") == F.lit(source)).select(*cols)
 
 
-def extend_paths(frontier: DataFrame, edges: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def extend_paths(frontier: DataFrame, edges: DataFrame | PlacedEdges,
+                 keys: list[str] | None = None) -> DataFrame:
     """Follow every outgoing edge of the frontier rows: add its weight and a
     hop, and append its target to the route when routes are kept.  Extra
     key columns (such as a source) are carried along."""
     group = [k for k in (keys or ["node"]) if k != "node"]
-    j = frontier.join(edges, frontier["node"] == edges["src"])
+    if isinstance(edges, PlacedEdges):
+        j = edges.leaving(frontier)
+    else:
+        j = frontier.join(edges, frontier["node"] == edges["src"])
     cols = [F.col(k) for k in group] + [
         F.col("dst").alias("node"), (F.col("cost") + F.col("weight")).alias("cost"),
         (F.col("hops") + 1).alias("hops")]
@@ -139,17 +173,19 @@ def _relax(dist: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int,
     """
     dist = _cut(dist)
     frontier = dist if frontier is None else _cut(frontier)
-    rounds = _Rounds()
+    rounds, edges = _Rounds(), PlacedEdges(edges)
     for _ in range(max_rounds):
         best = rounds.keep(cheapest_paths(extend_paths(frontier, edges, keys), dist, keys))
         frontier = best.filter("_new").drop("_new")
         dist = best.drop("_new")
         if frontier.isEmpty():
-            return _cut(dist), False
+            edges.release()
+            return dist, False
     # Round max_rounds + 1: does any cost still go down?
     probe = extend_paths(frontier, edges, keys).groupBy(*keys).agg(F.min("cost").alias("_c"))
     improving = not probe.join(dist, keys).filter(F.col("_c") < F.col("cost")).isEmpty()
-    return _cut(dist), improving
+    edges.release()
+    return dist, improving
 
 
 def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
@@ -165,8 +201,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None)
     nodes = _cut(graph_nodes_of(e))
     v = nodes.count()
     rounds = v if max_rounds is None else max_rounds
-    dist, improving = _relax(seed_distances(nodes, source), e.cache(), ["node"], rounds)
-    e.unpersist()
+    dist, improving = _relax(seed_distances(nodes, source), e, ["node"], rounds)
     if improving:
         warnings.warn(f"a cost from {source!r} still improves after {rounds} rounds: "
                       "the graph has a negative cycle reachable from the source")
@@ -184,9 +219,7 @@ def multi_source_shortest_paths(edges: DataFrame, sources: list[str],
     seed = nodes.filter(F.col("node").isin(sources)).select(
         F.col("node").alias("source"), "node", F.lit(0).cast("bigint").alias("cost"),
         F.lit(0).alias("hops"))
-    dist, improving = _relax(seed, e.cache(), ["source", "node"],
-                             v if max_rounds is None else max_rounds)
-    e.unpersist()
+    dist, improving = _relax(seed, e, ["source", "node"], v if max_rounds is None else max_rounds)
     if improving:
         warnings.warn("a cost still improves after V rounds: negative cycle")
     return dist.select("source", "node", "cost", "hops")
@@ -214,17 +247,18 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     seen = _cut(level)
     level = seen
     k = 0
-    rounds = _Rounds()
+    rounds, placed = _Rounds(), PlacedEdges(links)
     while not level.isEmpty():
         k += 1
-        nxt = (level.join(links, level["node"] == links["src"])
+        nxt = (placed.leaving(level.select("node"))
                .groupBy(F.col("dst").alias("node"))
                .agg(F.count_distinct("src").alias("n_parents"))
                .join(seen, "node", "left_anti")
                .select("node", F.lit(k).alias("hops"), "n_parents"))
         seen = rounds.keep(seen.unionByName(nxt))
         level = seen.filter(F.col("hops") == k)
-    return _cut(seen)
+    placed.release()
+    return seen
 
 
 def _min_label_propagation(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -232,9 +266,9 @@ def _min_label_propagation(labels: DataFrame, links: DataFrame) -> DataFrame:
     (src -> dst).  Only nodes whose label dropped are propagated."""
     labels = _cut(labels)
     frontier = labels
-    rounds = _Rounds()
+    rounds, placed = _Rounds(), PlacedEdges(links)
     while True:
-        offers = (frontier.join(links, frontier["node"] == links["src"])
+        offers = (placed.leaving(frontier)
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
         merged = (labels.join(offers, "node", "left")
                   .select("node", F.least("label", "_offer").alias("label"),
@@ -243,7 +277,8 @@ def _min_label_propagation(labels: DataFrame, links: DataFrame) -> DataFrame:
         frontier = merged.filter("_new").select("node", "label")
         labels = merged.select("node", "label")
         if frontier.isEmpty():
-            return _cut(labels)
+            placed.release()
+            return labels
 
 
 def _with_sizes(labels: DataFrame) -> DataFrame:
@@ -384,16 +419,14 @@ def link_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     # A zero-weight link from every node to itself keeps every node in each
     # round's output, so a round reads the previous round exactly once.
-    weighted = _cut(links.join(out.withColumnRenamed("node", "src"), "src")
+    weighted = PlacedEdges(links.join(out.withColumnRenamed("node", "src"), "src")
                     .select("src", "dst", (F.lit(damping) / F.col("_out")).alias("_share"))
                     .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
-                                              F.lit(0.0).alias("_share")))
-                    .repartition("src"))
+                                              F.lit(0.0).alias("_share"))))
     teleport = (1 - damping) / n
 
     def step(state: DataFrame) -> DataFrame:
-        return (state.join(weighted, state["node"] == weighted["src"])
-                .groupBy(F.col("dst").alias("node"))
+        return (weighted.leaving(state).groupBy(F.col("dst").alias("node"))
                 .agg((F.lit(teleport) + F.sum(F.col("y") * F.col("_share"))).alias("y")))
 
     state = _cut(nodes.select("node", F.lit(1.0 / n).alias("y")))
@@ -407,6 +440,7 @@ def link_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
         state = block.drop("_start")
         if moved is None or moved < tol:
             break
+    weighted.release()
     total = state.select(F.sum("y")).scalar()
     return _cut(state.select("node", (F.col("y") / total).alias("rank")))
 

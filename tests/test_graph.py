@@ -182,3 +182,40 @@ def test_minimum_spanning_forest_with_ties(spark):
 def test_minimum_spanning_forest_of_the_road_network(spark, data_root):
     edges = spark.read.parquet(f"{data_root}/sf0.01/edges.parquet").select("src", "dst", "weight")
     assert set(map(tuple, g.minimum_spanning_forest(edges).collect())) == _kruskal(map(tuple, edges.collect()))
+
+
+def _exchanges_above(plan: str, scan: str) -> list[str]:
+    """Exchanges between each cached edge table and the join that reads it."""
+    found = []
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if scan in line:
+            depth = len(line) - len(line.lstrip(" :+-*|"))
+            for above in reversed(lines[:i]):
+                indent = len(above) - len(above.lstrip(" :+-*|"))
+                if indent < depth:
+                    depth = indent
+                    if "Join" in above:
+                        break
+                    if "Exchange" in above:
+                        found.append(above.strip())
+    return found
+
+
+def test_rounds_move_no_edges(spark):
+    links = [(f"n{i}", f"n{(i * 7 + k) % 900}", 1) for i in range(900) for k in range(3)]
+    hub = [("hub", f"n{i % 900}", 2 + i % 5) for i in range(6000)]
+    for rows in (links, links + hub):
+        edges = spark.createDataFrame(rows, "src string, dst string, weight bigint")
+        placed = g.PlacedEdges(edges)
+        starts = spark.createDataFrame([("hub",), ("n5",), ("nowhere",)], "node string")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            found = placed.leaving(starts)
+            expected = sorted(r for r in rows if r[0] in ("hub", "n5"))
+            assert sorted((r.src, r.dst, r.weight) for r in found.collect()) == expected
+            plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            assert "InMemoryTableScan" in plan and not _exchanges_above(plan, "InMemoryTableScan")
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        placed.release()
