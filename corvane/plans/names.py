@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from corvane.operators import names as op
+from corvane.persistent import job_table
 from corvane.session import work_dir
 from corvane.tables import read_table
 
@@ -108,8 +107,14 @@ def write_bucketed_names(spark: SparkSession, people: DataFrame, table: str, loc
     return spark.table(table)
 
 
-def bucket_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = f"people_by_name_{uuid.uuid4().hex[:8]}"
+def bucket_by_name(spark: SparkSession, data_dir: str, table: str = "people_by_name") -> DataFrame:
+    """Write the bucketed names as ``table``, which takes the place of what an
+    earlier run registered under that name.  A table that owns its files isn't
+    replaced."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a table of another kind; choose another name")
+        spark.sql(f"DROP TABLE {table}")  # the files of an external table stay
     return write_bucketed_names(spark, _people(spark, data_dir), table,
                                 work_dir(spark, "bucket_by_name"), 64)
 
@@ -149,10 +154,11 @@ def merge_current_names(spark: SparkSession, current: DataFrame | None, batch: D
     return spark.read.parquet(out_path)
 
 
-def people_current_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    people = _people(spark, data_dir)
-    out = work_dir(spark, "people_current")
-    return merge_current_names(spark, None, people, f"{out}/v00000")
+def people_current_names(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the registrations into the table of current names that earlier
+    runs over the same data set have left."""
+    table = job_table(spark, "people_current", data_dir, table_dir)
+    return table.update(lambda current, path: merge_current_names(spark, current, _people(spark, data_dir), path))
 
 
 def load_name_registry(spark: SparkSession, people: DataFrame, out_dir: str,

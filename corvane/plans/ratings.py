@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvane.operators import ratings as rt
+from corvane.persistent import job_table
 from corvane.session import work_dir
 from corvane.sources import edge_lines as el
 from corvane.sources import rating_lines as rl
@@ -68,23 +69,25 @@ def merge_current_ratings(spark: SparkSession, current: DataFrame | None, batch:
     return spark.read.parquet(out_path)
 
 
-def ratings_current_upsert(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
+def ratings_current_upsert(spark: SparkSession, data_dir: str, n_batches: int = 4,
+                           table_dir: str | None = None) -> DataFrame:
     """Merge the ratings into the current table in ``n_batches`` slices of
-    ingestion time, oldest first, as a scheduled loader would."""
+    ingestion time, oldest first, as a scheduled loader would.  The table is
+    the one that earlier runs over the same data set have left."""
     ratings = read_table(spark, data_dir, "ratings")
     first, last = ratings.agg(F.unix_micros(F.min("ingested_at")), F.unix_micros(F.max("ingested_at"))).first()
     if first is None:
         return rt.current_rating_rows(ratings)
-    out, current = work_dir(spark, "ratings_current"), None
+    table = job_table(spark, "ratings_current", data_dir, table_dir)
     # Timestamp constants reach the scan as pushed filters, so a slice skips
     # the row groups of the others.
     edges = [F.timestamp_micros(F.lit(first + (last - first) * i // n_batches)) for i in range(1, n_batches)]
     t = F.col("ingested_at")
-    for i, (start, end) in enumerate(zip([None, *edges], [*edges, None])):
+    for start, end in zip([None, *edges], [*edges, None]):
         own = ratings if start is None else ratings.filter(t >= start)
         own = own if end is None else own.filter(t < end)
-        current = merge_current_ratings(spark, current, own, f"{out}/v{i:05d}")
-    return current
+        merged = table.update(lambda current, path, own=own: merge_current_ratings(spark, current, own, path))
+    return merged
 
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
