@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept.  Its result is
 written to the session's work folder and read again, so a lost executor costs
 one stage's tasks and no stage runs twice.
+
+Null and empty texts count as texts without words, which the first stage drops.
+Rows that agree in id and text are one document.  All columns but the text stay
+as they came, up to the last stage.
 """
 
 from __future__ import annotations
@@ -17,17 +21,20 @@ from corvane.tables import read_table
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules, and boilerplate lines."""
+    """Drop documents that fail the quality rules, and boilerplate lines.  The
+    first text of a host that has a line keeps it."""
     return quality_rules.clean_documents(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: the smallest id, and
+    one row where rows share it."""
     return similarity_join.one_of_each(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand in an earlier document."""
+    """Cut passages that stand in a document with a smaller id, or earlier in
+    the same one.  Documents of which nothing is left go."""
     return repeated_passages.remove_repeats(docs)
 
 
@@ -39,7 +46,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of what is left, and the bytes that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    return byte_bpe.encode_documents(docs, ranks, decoded=True)
 
 
 STAGES = [

@@ -148,10 +148,11 @@ class ByteBpe:
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id",
-                     text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+                     text: str = "text", pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """(key, n_tokens, ids) of every row; ``ids`` are packed little-endian
     unsigned 32-bit integers.  A null or empty text has no tokens; repeated
-    rows and null keys each give a row."""
+    rows and null keys each give a row.  With ``decoded``, a column of that name
+    has the bytes that the ids stand for, made in the same pass."""
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
 
@@ -159,13 +160,15 @@ def encode_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id",
         bpe = ByteBpe(shared.value, pattern)
         for batch in batches:
             ids = [bpe.encode_bytes(value.as_py() or "") for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array(ids, pa.binary())], names=[key, "n_tokens", "ids"])
+            columns = [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array([bpe.decode(np.frombuffer(x, "<u4").tolist()) for x in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=fields.names)
 
-    return rows.mapInArrow(run, T.StructType([
+    fields = T.StructType([
         T.StructField(key, rows.schema["key"].dataType), T.StructField("n_tokens", T.LongType()),
-        T.StructField("ids", T.BinaryType())]))
+        *(T.StructField(n, T.BinaryType()) for n in ("ids", "decoded")[:1 + decoded])])
+    return rows.mapInArrow(run, fields)
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str, ids: str = "ids",

@@ -25,7 +25,6 @@ bounded size; where it errs, the step compares a few positions too many.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -215,8 +214,10 @@ def _merged(runs: list[dict] | None, length: int) -> list[tuple[int, int]]:
     return out
 
 
-def _cut(docs: DataFrame, carried, key: str, text: str, length: int, filter_bytes: int) -> DataFrame:
-    """(carried, kept, n_bytes, n_removed, n_spans) of every row."""
+def _cut(docs: DataFrame, carried, key: str, text: str, length: int, filter_bytes: int,
+         readable: bool = False) -> DataFrame:
+    """(carried, kept, n_bytes, n_removed, n_spans) of every row.  ``kept`` has
+    bytes, or if it is to be ``readable``, the whole characters among them."""
     runs = (repeated_runs(docs, key, text, length, filter_bytes)
             .groupBy("key", "tag").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
     rows = docs.select(carried.alias("carried"), docs[key].alias("key"), docs[text].alias("text"),
@@ -233,13 +234,15 @@ def _cut(docs: DataFrame, carried, key: str, text: str, length: int, filter_byte
                 edges = [0, *(edge for span in spans for edge in span), len(raw)]
                 kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 figures.append((len(raw), len(raw) - len(kept[-1]), len(spans)))
+                if readable:
+                    kept[-1] = kept[-1].decode("utf-8", "ignore")
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()),
+                [batch.column(0), pa.array(kept, pa.string() if readable else pa.binary()),
                  *(pa.array([f[k] for f in figures], pa.int64()) for k in range(3))],
                 names=["carried", "kept", "n_bytes", "n_removed", "n_spans"])
 
     return found.mapInArrow(cut, T.StructType([
-        found.schema["carried"], T.StructField("kept", T.BinaryType()),
+        found.schema["carried"], T.StructField("kept", T.StringType() if readable else T.BinaryType()),
         *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans"))]))
 
 
@@ -260,13 +263,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """The documents with shortened texts and otherwise as they came.  Where a
     cut goes through a character, the rest of that character goes too.
     Documents of which nothing is left, though they had a text, are dropped."""
-    found = _cut(docs, F.struct(*(docs[c] for c in docs.columns)), key, text, length, filter_bytes)
-    before = F.col("carried")[text]
-
-    @F.pandas_udf(T.StringType())
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda raw: raw.decode("utf-8", "ignore"))
-
-    after = F.when(F.col("n_removed") > 0, readable("kept")).otherwise(before)
-    return found.where((F.col("n_removed") == 0) | (F.length("kept") > 0)).select(
+    found = _cut(docs, F.struct(*(docs[c] for c in docs.columns)), key, text, length, filter_bytes, readable=True)
+    after = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("carried")[text])
+    return found.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes"))).select(
         *(after.alias(c) if c == text else F.col("carried")[c].alias(c) for c in docs.columns))
