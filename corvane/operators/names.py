@@ -327,3 +327,34 @@ def watchlist_name_neighbours(people: DataFrame, watchlist: DataFrame) -> DataFr
     return entries.join(placed, ["family", "given"]).select(
         "entry_id", name.alias("name"), "n_same", F.col("before").alias("previous_name"),
         F.col("after").alias("next_name"))
+
+
+def carried_names(people: DataFrame) -> DataFrame:
+    """``person_id, canonical, carried_from, carried_to``: the unbroken periods in
+    which people carry a name; ``carried_to`` is null while it lasts.
+
+    Versions without a valid name are left out, and of versions of the same
+    moment the largest name counts.  Neighbouring versions are compared across
+    a range sort, so one person's long history is spread over many tasks.
+    """
+    versions = valid_names(people).groupBy("person_id", "updated_at").agg(F.max("canonical").alias("canonical"))
+    order = ["person_id", "updated_at"]
+    same_person = F.col("before.person_id") == F.col("person_id")
+    changes = (with_neighbours(versions, order, F.struct("person_id", "canonical"))
+               .filter(~F.coalesce(same_person & (F.col("before.canonical") == F.col("canonical")), F.lit(False)))
+               .drop("before", "after"))
+    return with_neighbours(changes, order, F.struct("person_id", "updated_at")).select(
+        "person_id", "canonical", F.col("updated_at").alias("carried_from"),
+        F.when(F.col("after.person_id") == F.col("person_id"), F.col("after.updated_at")).alias("carried_to"))
+
+
+def watchlist_lookback(people: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every period in which a person carried a name while an entry with that
+    name was active, however both have changed since."""
+    entries = valid_names(watchlist).select("entry_id", "list_code", "canonical", "added_at", "removed_at").distinct()
+    # greatest and least pass over nulls, which stand for periods that last.
+    return (carried_names(people).join(entries, "canonical")
+            .select("person_id", "entry_id", "list_code", "canonical",
+                    F.greatest("carried_from", "added_at").alias("hit_from"),
+                    F.least("carried_to", "removed_at").alias("hit_to"))
+            .filter(F.col("hit_to").isNull() | (F.col("hit_from") < F.col("hit_to"))))

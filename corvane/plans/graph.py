@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvane.operators import cycles, network
 from corvane.operators import graph as g
 from corvane.session import work_dir
 from corvane.sources.edge_lines import classify_edge_lines, parse_edge_lines
@@ -99,6 +100,19 @@ def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.minimum_spanning_forest(read_table(spark, data_dir, "edges"))
 
 
+def link_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.core_numbers(read_table(spark, data_dir, "edges"))
+
+
+def critical_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.critical_links(read_table(spark, data_dir, "edges"))
+
+
+def negative_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check raw graph files for negative cycles before routes are computed."""
+    return cycles.negative_cycle_report(parse_edge_lines(read_table(spark, data_dir, "edge_lines")))
+
+
 def approx_neighbourhood_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.approx_neighbourhood_size(read_table(spark, data_dir, "edges"), hops=3)
 

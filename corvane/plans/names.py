@@ -82,6 +82,10 @@ def watchlist_name_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.watchlist_name_neighbours(_people(spark, data_dir), read_table(spark, data_dir, "watchlist"))
 
 
+def watchlist_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return op.watchlist_lookback(_people(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
 def name_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.name_quality_report(_people(spark, data_dir))
 
@@ -320,3 +324,15 @@ SELECT entry_id, name[1] || ',' || name[2] AS name, n_same, lo[1] || ',' || lo[2
        hi[1] || ',' || hi[2] AS next_name
 FROM f
 """
+
+WATCHLIST_LOOKBACK_SQL = f"""
+WITH v AS (SELECT person_id, updated_at, max(canonical) AS canonical FROM {_PARTS} WHERE is_valid GROUP BY ALL),
+c AS (SELECT * FROM v QUALIFY canonical IS DISTINCT FROM lag(canonical) OVER (PARTITION BY person_id ORDER BY updated_at)),
+p AS (SELECT *, lead(updated_at) OVER (PARTITION BY person_id ORDER BY updated_at) AS carried_to FROM c),
+w AS (SELECT DISTINCT entry_id, list_code, {_FAM} || ',' || {_GIV} AS canonical, added_at, removed_at
+      FROM watchlist WHERE {_VALID})
+SELECT person_id, entry_id, list_code, canonical, greatest(updated_at, added_at) AS hit_from,
+       least(carried_to, removed_at) AS hit_to
+FROM p JOIN w USING (canonical)
+WHERE greatest(updated_at, added_at) < coalesce(least(carried_to, removed_at), 'infinity'::TIMESTAMPTZ)
+"""
