@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from corvane.operators import catalog as cat
+from corvane.operators import dependencies
 from corvane.session import work_dir
 from corvane.tables import DATASET_TABLES, read_table, read_tables, table_path
 
@@ -28,6 +29,11 @@ def dataset_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.column_profile(cat.value_counts(read_tables(spark, data_dir)))
 
 
+def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimal column sets that determine another column, for every table."""
+    return dependencies.functional_dependencies(read_tables(spark, data_dir))
+
+
 def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "foreign_key_candidates")
     cat.value_counts(read_tables(spark, data_dir)).write.parquet(path)

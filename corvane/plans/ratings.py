@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvane.functions.numbers import item_number
 from corvane.operators import ratings as rt
 from corvane.persistent import job_table
-from corvane.session import work_dir
+from corvane.session import checkpointed, work_dir
 from corvane.sources import edge_lines as el
 from corvane.sources import rating_lines as rl
+from corvane.sources.lookup_layout import write_for_lookups
 from corvane.tables import read_table
 
 
@@ -90,6 +92,19 @@ def ratings_current_upsert(spark: SparkSession, data_dir: str, n_batches: int =
     return merged
 
 
+def write_rating_lookups(ratings: DataFrame, path: str) -> None:
+    """Store every rating event once, for lookups by user or by item number."""
+    events = ratings.dropDuplicates(["rating_id"]).select(
+        "rating_id", "user_id", item_number(F.col("item_id")).alias("item"), "rating", "rated_at")
+    write_for_lookups(checkpointed(events), "user_id", "item", path)
+
+
+def ratings_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'ratings_lookup_layout')}/ratings"
+    write_rating_lookups(read_table(spark, data_dir, "ratings"), path)
+    return spark.read.parquet(path)
+
+
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings from raw lines; rejected lines go to a quarantine table."""
     lines = read_table(spark, data_dir, "rating_lines")
@@ -250,3 +265,7 @@ g AS (SELECT from_item, to_item, count(*) AS n_steps, count(DISTINCT user_id) AS
 SELECT from_item, to_item, n_steps, n_users, n_steps / sum(n_steps) OVER (PARTITION BY from_item) AS share
 FROM g
 """
+
+RATINGS_LOOKUP_LAYOUT_SQL = """
+SELECT DISTINCT rating_id, user_id, CAST(item_id AS BIGINT) AS item, rating, rated_at FROM ratings
+"""
