@@ -1,17 +1,21 @@
 """A document quality classifier on random-indexing word vectors.
 
-Every word has a sparse random index vector that follows from its hash.  The
-vector of a frequent word is the sum of the index vectors around it in the
-training sample.  A word also counts by its shape: which of capitals, symbols
-and digits it holds and how long it is.  A document is the mean and the spread
-of its words' vectors; a network with one hidden layer turns these into a
-probability, calibrated with a temperature on rows kept out of the fit.
-
-The fit uses a bounded sample of labelled rows; scoring reads every text.
+Every word has a sparse random index vector that follows from its hash, and a
+row of a table of fixed size, also by its hash.  A row is the sum of the index
+vectors around its words in all documents, as a direction; the fewer words it
+has seen, the shorter it is.  A word also counts by its shape: which of
+capitals, symbols and digits it holds and how long it is.  A document is the
+mean and the spread of its words' vectors; a network with one hidden layer turns
+these into a probability, calibrated with a temperature on rows kept out of the
+fit.
+
+Word vectors come from all texts and need no labels.  The network is fitted on a
+bounded sample of labelled rows; scoring reads every text.
 """
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,20 +30,27 @@ from corvane.llm.words import SPACED, words_of
 SAMPLE_ROWS = 4000
 DIMENSIONS = 64
 WINDOW = 2
-LEAST_COUNT = 5
-TABLE_WORDS = 1 << 15
+WORD_ROWS = 1 << 16
+SHAPE_ROWS = 8 * 4 ** 3
+BLOCK_ROWS = 1 << 10
+FULL_LENGTH = 40
+TASKS_AT_ONCE = 500
 HIDDEN = 32
 EPOCHS = 60
 
 
-def index_vectors(hashes: np.ndarray) -> np.ndarray:
-    """Sparse vectors of -1, 0 and 1, one quarter of them not zero."""
-    bits = [np.unpackbits(mixed(hashes + np.uint64(k)).view(np.uint8).reshape(-1, 8), axis=1) for k in (1, 2, 3)]
-    return ((bits[0] & bits[1]) * (2 * bits[2].astype(np.int8) - 1)).astype(np.float32)
+@functools.cache
+def index_vectors() -> np.ndarray:
+    """For each row of the table a sparse vector of -1, 0 and 1, one quarter of
+    it not zero."""
+    rows = np.arange(WORD_ROWS + SHAPE_ROWS, dtype=np.uint64)
+    bits = [np.unpackbits(mixed(rows + np.uint64(k << 32)).view(np.uint8).reshape(-1, 8), axis=1)
+            for k in (1, 2, 3)]
+    return (bits[0] & bits[1]).astype(np.int8) * (2 * bits[2].astype(np.int8) - 1)
 
 
-def _tokens(part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of words and of their shapes, and where each text's begin."""
+def _table_rows(part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Table rows of words and of their shapes, and where each text's begin."""
     words = words_of(part, SPACED)
     kinds = np.zeros((3, len(part.data) + 1), np.int32)
     raw = part.data
@@ -50,14 +61,13 @@ def _tokens(part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shape = np.minimum(size // 4, 7)
     for k in range(3):
         shape = shape * 4 + np.minimum(kinds[k, words.end] - kinds[k, words.start], 3)
-    return words.hashes, mixed(shape.astype(np.uint64) + np.uint64(1 << 40)), words.first
+    return (words.hashes % np.uint64(WORD_ROWS)).astype(np.int64), WORD_ROWS + shape, words.first
 
 
 @dataclass
 class QualityModel:
-    """Word table, network weights and temperature."""
+    """Word vectors, network weights and temperature."""
 
-    words: np.ndarray
     vectors: np.ndarray
     mean: np.ndarray | None = None
     spread: np.ndarray | None = None
@@ -67,12 +77,11 @@ class QualityModel:
 
     def features(self, part) -> np.ndarray:
         """Mean and spread of the vectors of each text's words and shapes."""
-        words, shapes, first = _tokens(part)
+        words, shapes, first = _table_rows(part)
         n = np.diff(first)
         full, out = np.flatnonzero(n), [np.log1p(n)[:, None]]
-        for hashes in (words, shapes):
-            place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            vectors = self.vectors[np.where(self.words[place] == hashes, place, len(self.words))]
+        for rows in (words, shapes):
+            vectors = self.vectors[rows]
             for values in (vectors, vectors * vectors):
                 sums = np.zeros((len(n), DIMENSIONS))
                 if len(full):
@@ -95,40 +104,89 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _word_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent words and shapes of the sample, with context vectors of
-    length one; the last vector is for all other words."""
-    parts = [_tokens(part) for part in text_slices(texts)]
-    found, counts = np.unique(np.concatenate([x for w, s, _ in parts for x in (w, s)]), return_counts=True)
-    often = np.sort(np.argsort(-counts, kind="stable")[:TABLE_WORDS])
-    words = found[often[counts[often] >= LEAST_COUNT]]
-    vectors = np.zeros((len(words) + 1, DIMENSIONS), np.float32)
-    for own, shapes, first in parts:
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        around = np.zeros((len(own), DIMENSIONS), np.float32)
-        index = index_vectors(own) + index_vectors(shapes)
-        for k in range(1, WINDOW + 1):
-            near = (text[k:] == text[:-k])[:, None]
-            around[k:] += index[:-k] * near
-            around[:-k] += index[k:] * near
-        for hashes in (own, shapes):
-            place = np.searchsorted(words, hashes)
-            place[place == len(words)] = 0
-            on = np.flatnonzero(words[place] == hashes) if len(words) else np.empty(0, np.int64)
-            on = on[np.argsort(place[on], kind="stable")]
-            if len(on):
-                edges = np.flatnonzero(np.diff(place[on], prepend=-1))
-                vectors[place[on][edges]] += np.add.reduceat(around[on], edges, axis=0)
-    return words, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-
-
-def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> QualityModel:
-    """Fit on labelled texts; every fifth row sets the temperature only."""
+def _add_contexts(sums: np.ndarray, part) -> None:
+    """Add to each word's and shape's row the index vectors around it."""
+    words, shapes, first = _table_rows(part)
+    if not len(words):
+        return
+    # Empty places before, between and after the texts keep their words apart.
+    at = np.arange(len(words)) + WINDOW * np.repeat(np.arange(len(first) - 1), np.diff(first))
+    index = np.zeros((at[-1] + 1 + 2 * WINDOW, DIMENSIONS), np.int8)
+    index[at + WINDOW] = index_vectors()[words] + index_vectors()[shapes]
+    near = sum(index[k:len(index) - 2 * WINDOW + k] for k in range(2 * WINDOW + 1) if k != WINDOW)[at]
+    for rows in (words, shapes):
+        order = np.argsort((rows % WORD_ROWS).astype(np.uint16), kind="stable")
+        edges = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        sums[rows[order[edges]]] += np.add.reduceat(near[order], edges, axis=0, dtype=np.int32)
+
+
+def _packed(sums: np.ndarray):
+    """Rows of the table that are not empty, by block, each in the narrowest
+    integers that hold it."""
+    most = np.abs(sums).max(axis=1)
+    block = np.arange(len(sums)) // BLOCK_ROWS
+    low = 0
+    for kind in (np.int8, np.int16, np.int32, np.int64):
+        high = np.iinfo(kind).max
+        chosen = np.flatnonzero((most > low) & (most <= high))
+        low = high
+        for rows in np.split(chosen, np.flatnonzero(np.diff(block[chosen])) + 1):
+            if len(rows):
+                yield int(block[rows[0]]), rows.astype(np.int32).tobytes(), sums[rows].astype(kind).tobytes()
+
+
+_PACKED = "block int, rows binary, sums binary"
+
+
+def _packed_batch(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(
+        [dict(zip(("block", "rows", "sums"), own)) for own in _packed(sums)],
+        schema=pa.schema([("block", pa.int32()), ("rows", pa.binary()), ("sums", pa.binary())]))
+
+
+def _unpack(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+    for rows, own in zip(batch.column("rows"), batch.column("sums")):
+        rows = np.frombuffer(rows.as_py(), np.int32)
+        own = own.as_py()
+        sums[rows] += np.frombuffer(own, f"i{len(own) // len(rows) // DIMENSIONS}").reshape(-1, DIMENSIONS)
+
+
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """The table of word vectors from all rows of a single text column.
+
+    Each task adds up its texts, and sums of many tasks meet by blocks of the
+    table.  Sums are whole numbers, so their order does not matter.  The table
+    that reaches the driver has the same size for any corpus.
+    """
+    def learn(batches):
+        sums = np.zeros((WORD_ROWS + SHAPE_ROWS, DIMENSIONS), np.int64)
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                _add_contexts(sums, part)
+        yield _packed_batch(sums)
+
+    def add(batches):
+        sums = np.zeros((WORD_ROWS + SHAPE_ROWS, DIMENSIONS), np.int64)
+        for batch in batches:
+            _unpack(sums, batch)
+        yield _packed_batch(sums)
+
+    found = texts.mapInArrow(learn, _PACKED).withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_AT_ONCE))
+    some = found.repartition("block", "tasks").select("block", "rows", "sums").mapInArrow(add, _PACKED)
+    sums = np.zeros((WORD_ROWS + SHAPE_ROWS, DIMENSIONS), np.int64)
+    for batch in some.repartition("block").mapInArrow(add, _PACKED).toArrow().to_batches():
+        _unpack(sums, batch)
+    return (sums / (np.linalg.norm(sums, axis=1, keepdims=True) + FULL_LENGTH)).astype(np.float32)
+
+
+def fit(documents: DataFrame, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> QualityModel:
+    """Word vectors from all ``documents``, a column of texts, and a network
+    fitted on labelled texts; every fifth of them sets the temperature only."""
     rate = float(labels.mean()) if len(labels) else 0.5
     if len(labels) < 10 or rate in (0.0, 1.0):
-        return QualityModel(np.zeros(1, np.uint64), np.zeros((2, DIMENSIONS), np.float32), rate=rate)
+        return QualityModel(np.zeros((1, DIMENSIONS), np.float32), rate=rate)
     random = np.random.default_rng(seed)
-    model = QualityModel(*_word_table(texts), rate=rate)
+    model = QualityModel(word_vectors(documents), rate=rate)
     x = np.concatenate([model.features(part) for part in text_slices(texts)])
     y = labels.astype(float)
     held = np.arange(len(y)) % 5 == 0
@@ -178,13 +236,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, key: str
     """(key, score, predicted) of every row: the probability of label 1, and 1
     where it reaches ``threshold``.
 
-    The model is fitted on at most ``sample_rows`` labelled rows for which
+    Word vectors come from all rows of ``docs``; the network is fitted on at most ``sample_rows`` labelled rows for which
     ``training``, a column over ``docs``, is true.  Null and empty texts are
     scored like any other.  Without both labels in the sample, every score is
     the share of label 1.
     """
     model = docs.sparkSession.sparkContext.broadcast(
-        fit(*labelled_sample(docs, labels, training, key, text, label, sample_rows)))
+        fit(docs.select(text), *labelled_sample(docs, labels, training, key, text, label, sample_rows)))
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
 
     def run(batches):

@@ -5,10 +5,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corvane.llm import language_model, quality_model
+from corvane.llm.text import text_slices
 
 
 @pytest.mark.parametrize("table_words", [language_model.TABLE_WORDS, 10])
@@ -68,3 +71,42 @@ def test_quality_model(spark):
     assert sum(r.predicted == labels[r.doc_id] for r in held) >= 0.95 * len(held)
     alone = quality_model.score_quality(docs, marked.limit(0), F.lit(True)).select("score").distinct().collect()
     assert [r.score for r in alone] == [0.5]
+
+
+def _table_row(word):
+    words, shapes, _ = quality_model._table_rows(next(text_slices(pa.array([word]))))
+    return int(words[0]), int(shapes[0])
+
+
+def test_word_vectors_add_up_their_neighbours(spark):
+    texts = [None, "", "one", "a b c d A! a", "d 12 a", " ", "a b c d A! a"]
+    want = np.zeros((quality_model.WORD_ROWS + quality_model.SHAPE_ROWS, quality_model.DIMENSIONS))
+    index = quality_model.index_vectors().astype(int)
+    for text in texts:
+        rows = [_table_row(w) for w in (text or "").split()]
+        for i, own in enumerate(rows):
+            for near in rows[max(i - 2, 0):i] + rows[i + 1:i + 3]:
+                want[list(own)] += index[list(near)].sum(axis=0)
+    want /= np.linalg.norm(want, axis=1, keepdims=True) + quality_model.FULL_LENGTH
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for parts in (1, 5):
+        np.testing.assert_allclose(quality_model.word_vectors(docs.repartition(parts)), want, atol=1e-6)
+    assert not quality_model.word_vectors(docs.limit(0)).any()
+
+
+def test_words_without_labels_count(spark):
+    """Two words stand in no labelled text, but among good or bad words elsewhere."""
+    draw = random.Random(3)
+
+    def text(*telling):
+        """Every other word tells good from bad, the rest stand in both."""
+        return " ".join(f"w{draw.randint(0, 30)} {draw.choice(telling)}" for _ in range(40))
+
+    known = [[f"{kind}{n}" for n in range(8)] for kind in ("poor", "good")]
+    rows = [(i, text(*known[i % 2])) for i in range(200)]
+    rows += [(200 + i, text(*known[i % 2], ("vile", "fine")[i % 2])) for i in range(400)]
+    rows += [(900, text("fine")), (901, text("vile"))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id int, quality int")
+    found = quality_model.score_quality(docs, labels, F.lit(True)).where("doc_id >= 900").orderBy("doc_id").collect()
+    assert found[0].score > found[1].score + 0.2
