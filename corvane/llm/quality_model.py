@@ -79,16 +79,18 @@ class QualityModel:
         """Mean and spread of the vectors of each text's words and shapes."""
         words, shapes, first = _table_rows(part)
         n = np.diff(first)
-        full, out = np.flatnonzero(n), [np.log1p(n)[:, None]]
-        for rows in (words, shapes):
-            vectors = self.vectors[rows]
-            for values in (vectors, vectors * vectors):
-                sums = np.zeros((len(n), DIMENSIONS))
-                if len(full):
-                    sums[full] = np.add.reduceat(values, first[full], axis=0) / n[full, None]
-                out.append(sums)
-            out[-1] = np.sqrt(np.maximum(out[-1] - out[-2] ** 2, 0))
-        return np.concatenate(out, axis=1)
+        sums = np.zeros((2, 2, len(n), DIMENSIONS), np.float32)
+        for text in np.flatnonzero(n):
+            vectors = self.vectors[words[first[text]:first[text + 1]]]
+            sums[0, 0, text] = vectors.sum(axis=0)
+            sums[0, 1, text] = np.einsum("ij,ij->j", vectors, vectors)
+        counts = np.bincount(np.repeat(np.arange(len(n)), n) * SHAPE_ROWS + shapes - WORD_ROWS,
+                             minlength=len(n) * SHAPE_ROWS).reshape(len(n), SHAPE_ROWS).astype(np.float32)
+        sums[1, 0] = counts @ self.vectors[WORD_ROWS:]
+        sums[1, 1] = counts @ self.vectors[WORD_ROWS:] ** 2
+        mean, square = sums.swapaxes(0, 1) / np.maximum(n, 1)[:, None]
+        spread = np.sqrt(np.maximum(square - mean ** 2, 0))
+        return np.concatenate([np.log1p(n)[:, None], mean[0], spread[0], mean[1], spread[1]], axis=1)
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         a, b, c, d = self.weights
@@ -114,10 +116,13 @@ def _add_contexts(sums: np.ndarray, part) -> None:
     index = np.zeros((at[-1] + 1 + 2 * WINDOW, DIMENSIONS), np.int8)
     index[at + WINDOW] = index_vectors()[words] + index_vectors()[shapes]
     near = sum(index[k:len(index) - 2 * WINDOW + k] for k in range(2 * WINDOW + 1) if k != WINDOW)[at]
-    for rows in (words, shapes):
-        order = np.argsort((rows % WORD_ROWS).astype(np.uint16), kind="stable")
-        edges = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        sums[rows[order[edges]]] += np.add.reduceat(near[order], edges, axis=0, dtype=np.int32)
+    order = np.argsort(words.astype(np.uint16), kind="stable")
+    edges = np.flatnonzero(np.diff(words[order], prepend=-1))
+    sums[words[order[edges]]] += np.add.reduceat(near[order], edges, axis=0, dtype=np.int32)
+    order = np.argsort((shapes - WORD_ROWS).astype(np.uint16), kind="stable")
+    edges = np.flatnonzero(np.diff(shapes[order], prepend=-1))
+    for own in np.split(order, edges[1:]):
+        sums[shapes[own[0]]] += near[own].sum(axis=0, dtype=np.int32)
 
 
 def _packed(sums: np.ndarray):
