@@ -61,6 +61,22 @@ def test_factor_model_beats_item_means(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/model/userFactors").count() > 0
 
 
+def test_saved_factor_model_predicts(spark, scratch):
+    ratings = ratings_df(spark, [(f"u{u}", str(i), 1 + (u * i) % 5) for u in range(12) for i in range(1, 9)])
+    _, metrics = learn.rating_factor_model(ratings, model_path=f"{scratch}/model")
+    model = learn.FactorModel.load(spark, f"{scratch}/model")
+    asked = spark.createDataFrame([("u3", 2, "a"), ("u3", 99, "b"), ("new", 2, "c"), (None, None, "d")],
+                                  "user_id string, item bigint, note string")
+    row, = model.predict(asked).collect()
+    user, item = model.users.where("user_id = 'u3'").first(), model.items.where("item = 2").first()
+    factors = [table.where(F.col("id") == own).first().features for table, own in (
+        (model.factors.userFactors, user.uid), (model.factors.itemFactors, item.iid))]
+    assert row.note == "a" and row.prediction == pytest.approx(
+        item.level + user.b_u + sum(a * b for a, b in zip(*factors)), abs=1e-5)
+    with pytest.raises(Exception, match="already exists"):
+        model.save(f"{scratch}/model")
+
+
 def test_recommendations_beat_popularity(spark, data_root):
     ratings = spark.read.parquet(f"{data_root}/sf0.01/ratings.parquet")
     recs, holdout = learn.recommend_items(ratings)
