@@ -27,6 +27,13 @@ class BitTable:
             self._bits[k] = np.frombuffer(data, np.uint8)
         self._probes = probes
 
+    @classmethod
+    def over(cls, bits: np.ndarray, probes: int = PROBES) -> BitTable:
+        """A table whose segments already lie one after another in ``bits``."""
+        table = cls({}, 0, probes)
+        table._bits = bits.reshape(-1, 1 << (SEGMENT_BITS - 3))
+        return table
+
     def has(self, hashes: np.ndarray) -> np.ndarray:
         return self.has_in(segment_of(hashes, len(self._bits)).astype(np.int64), hashes)
 

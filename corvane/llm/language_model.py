@@ -1,15 +1,16 @@
 """A bigram language model in a log-frequency Bloom filter.
 
 Counts are quantised to powers of two, and an n-gram with count c is added
-once for each level from 1 to 1 + floor(log2 c).  The filter is broadcast; a
+once for each level from 1 to 1 + floor(log2 c).  A
 worker reads a count back by probing level after level until one is missing.
 An n-gram has at most as many levels as occurrences, which bounds the filter.
 A word's probability mixes that of its bigram with that of the word alone.
 The most frequent words have their counts in a table; the filter has the others.
 
-The filter grows with the corpus.  Beyond ``filter_bytes`` it is cut into
-blocks by hash, and each block scores its own bigrams in a pass of its own,
-after passes that look up the words outside the table.
+The filter grows with the corpus.  It is cut by hash into block files of up to
+``filter_bytes``, which Spark sends to every machine.  A worker maps one block
+at a time into memory, so neither its memory nor the number of passes over the
+texts depends on how many blocks there are.
 
 Tokens are words between white space in lower case, and an end after each
 text, which is also what the first word follows.
@@ -17,17 +18,20 @@ text, which is also what the first word follows.
 
 from __future__ import annotations
 
+import os
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corvane.llm.bit_table import SEGMENT_BITS, BitTable, segment_bits, segment_of
-from corvane.llm.text import mixed, stored, text_slices
+from corvane.llm.text import SLICE_BYTES, mixed, stored, text_slices
 from corvane.llm.words import SPACED_LOWER, words_of
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -61,28 +65,30 @@ def _level_keys(prints: np.ndarray, level: int) -> np.ndarray:
 
 
 class LevelFilter:
-    """Segments ``first`` to ``first + n`` of ``count``, with quantised counts."""
+    """Quantised counts from the block files, each with ``step`` of the
+    filter's ``count`` segments; the last may have fewer."""
 
-    def __init__(self, segments: dict[int, bytes], first: int, n: int, count: int):
-        self._tables = BitTable({k - first: bits for k, bits in segments.items()}, n)
-        self.first, self.n, self.count = first, n, count
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        segment = segment_of(hashes, self.count).astype(np.int64)
-        return (segment >= self.first) & (segment < self.first + self.n)
+    def __init__(self, files: list[str], step: int, count: int):
+        self.files, self.step, self.count = files, step, count
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """Counts rounded down to a power of two; 0 for what was never seen."""
         out = np.zeros(len(hashes), np.int64)
-        on = np.arange(len(hashes))
-        segment = segment_of(hashes, self.count).astype(np.int64) - self.first
-        prints = hashes & _PRINT
+        segment = segment_of(hashes, self.count).astype(np.int64)
+        for k, name in enumerate(self.files):
+            on = np.flatnonzero(segment // self.step == k) if len(self.files) > 1 else np.arange(len(hashes))
+            if len(on):
+                table = BitTable.over(np.asarray(np.memmap(SparkFiles.get(name), np.uint8, "r")))
+                self._read(table, out, on, segment - k * self.step, hashes & _PRINT)
+        return out
+
+    @staticmethod
+    def _read(table: BitTable, out: np.ndarray, on: np.ndarray, segment: np.ndarray, prints: np.ndarray) -> None:
         for level in range(1, 42):
-            on = on[self._tables.has_in(segment[on], _level_keys(prints[on], level))]
+            on = on[table.has_in(segment[on], _level_keys(prints[on], level))]
             if not len(on):
                 break
             out[on] = 1 << level - 1
-        return out
 
 
 @dataclass
@@ -160,85 +166,58 @@ def build_segments(texts: DataFrame, count: int, table) -> DataFrame:
             .groupBy("segment").applyInPandas(fill, "segment int, bits binary"))
 
 
-def _with_rare_counts(rows: DataFrame, table, block) -> DataFrame:
-    """Add to ``rare`` the counts that the block holds of each text's words
-    outside the table, in order."""
-
-    def run(batches):
-        for batch in batches:
-            where, out = batch.schema.get_field_index("rare"), []
-            old = batch.column(where).to_pylist()
-            for part in text_slices(batch.column(batch.schema.get_field_index("text"))):
-                tokens = Tokens(part)
-                rare = table.value.find(tokens.hashes) < 0
-                keys = tokens.alone(tokens.hashes[rare])
-                counts = np.zeros(len(keys), np.int64)
-                known = b"".join(x or b"" for x in old[part.first:part.first + len(part)])
-                if known:
-                    counts += np.frombuffer(known, np.int64)
-                on = np.flatnonzero(block.value.holds(keys))
-                counts[on] = block.value.counts(keys[on])
-                edges = np.searchsorted(tokens.text[rare], np.arange(len(part) + 1))
-                out += [counts[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-            yield batch.set_column(where, "rare", pa.array(out, pa.binary()))
-
-    return rows.mapInArrow(run, rows.schema)
-
-
-def _log_chances(tokens: Tokens, words: WordTable, levels: LevelFilter, rare: np.ndarray | None,
-                 weight: float, texts: int) -> np.ndarray:
-    """For each text, the log-probabilities of the bigrams that the block holds.
-    ``rare`` has the counts of words outside the table; without it the block,
-    which must be the whole filter, is asked."""
-    on = np.flatnonzero(levels.holds(tokens.pairs))
+def send_filter(segments: DataFrame, count: int, filter_bytes: int) -> LevelFilter:
+    """Write the segments to block files and have Spark send these to all
+    executors.  The files lie in the session's own folder for such files, which
+    Spark removes when it stops."""
+    context = segments.sparkSession.sparkContext
+    size = 1 << (SEGMENT_BITS - 3)
+    step = min(count, max(1, filter_bytes // size))
+    files = [f"levels-{uuid.uuid4().hex}" for _ in range(0, count, step)]
+    paths = [os.path.join(SparkFiles.getRootDirectory(), name) for name in files]
+    for k, path in enumerate(paths):
+        with open(path, "wb") as file:
+            file.truncate(min(step, count - k * step) * size)
+    for row in segments.toLocalIterator():
+        with open(paths[row.segment // step], "r+b") as file:
+            file.seek(row.segment % step * size)
+            file.write(row.bits)
+    for path in paths:
+        context.addFile(path)
+    return LevelFilter(files, step, count)
+
+
+def _log_chances(tokens: Tokens, words: WordTable, levels: LevelFilter, weight: float, texts: int) -> np.ndarray:
+    """The log-probability of each text."""
     seen = words.find(tokens.hashes)
     outside = seen < 0
+    found = levels.counts(np.concatenate([tokens.pairs, tokens.alone(tokens.hashes[outside])]))
+    pair, rare = np.split(found, [len(tokens.pairs)])
     # The table rounds as the filter does, so its size doesn't change scores.
     seen = np.where(seen > 0, np.exp2(np.floor(np.log2(np.maximum(seen, 1)))), 0).astype(np.int64)
-    seen[outside] = levels.counts(tokens.alone(tokens.hashes[outside])) if rare is None else rare
+    seen[outside] = rare
     # The last token is an end, which is also what the first follows.
-    own, before = seen[on], np.roll(seen, 1)[on]
-    pair = levels.counts(tokens.pairs[on])
+    before = np.roll(seen, 1)
     chance = (weight * pair / np.maximum(np.maximum(before, pair), 1)
-              + (1 - weight) * (own + ADDED) / words.scale)
-    return np.bincount(tokens.text[on], np.log10(chance), texts)
-
-
-def _rare_of(batch, part) -> np.ndarray | None:
-    known = batch.column(batch.schema.get_field_index("rare")).slice(part.first, len(part)).to_pylist()
-    return None if None in known else np.frombuffer(b"".join(known), np.int64)
-
-
-def _scored(rows: DataFrame, table, block, weight: float) -> DataFrame:
-    """Add the log-probabilities of the bigrams that the block holds."""
-
-    def run(batches):
-        for batch in batches:
-            where = batch.schema.get_field_index("score")
-            score = batch.column(where).to_numpy().copy()
-            for part in text_slices(batch.column(batch.schema.get_field_index("text"))):
-                score[part.first:part.first + len(part)] += _log_chances(
-                    Tokens(part), table.value, block.value, _rare_of(batch, part), weight, len(part))
-            yield batch.set_column(where, "score", pa.array(score))
-
-    return rows.mapInArrow(run, rows.schema)
+              + (1 - weight) * (seen + ADDED) / words.scale)
+    return np.bincount(tokens.text, np.log10(chance), texts)
 
 
-def _totals(rows: DataFrame, counts: DataFrame, table, block, weight: float) -> DataFrame:
+def _totals(rows: DataFrame, counts: DataFrame, table, levels: LevelFilter, weight: float) -> DataFrame:
     """(key, n_tokens, n_known, logs, score) of each row, where logs sums
-    log10(count + 0.1).  This pass also adds the last block's bigrams.  Only
-    words outside the table are looked up by a join; each of them is rare, so
-    no key of it is hot."""
+    log10(count + 0.1).  Only words outside the table are looked up by a join;
+    each of them is rare, so no key of it is hot."""
     kind = rows.schema["key"].dataType
     names = ["key", "row", "word", "times", "known", "logs", "score"]
+    # Larger slices map many blocks less often.
+    most_bytes = SLICE_BYTES * min(len(levels.files), 4)
 
     def run(batches):
         for batch in batches:
             column = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
-            for part in text_slices(column["text"]):
+            for part in text_slices(column["text"], most_bytes):
                 tokens, own = Tokens(part), {n: c.slice(part.first, len(part)) for n, c in column.items()}
-                score = own["score"].to_numpy() + _log_chances(
-                    tokens, table.value, block.value, _rare_of(batch, part), weight, len(part))
+                score = _log_chances(tokens, table.value, levels, weight, len(part))
                 n = table.value.find(tokens.hashes)
                 rare = n < 0
                 words = np.rec.fromarrays([tokens.text[rare], tokens.hashes[rare].view(np.int64)], names="text,word")
@@ -291,18 +270,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     outside = total.tokens - int(words.counts.sum())
     count = 1 + ((total.tokens + outside) * BITS_PER_TOKEN >> SEGMENT_BITS)
     segments = stored(build_segments(learnt, count, table))
-    scored = rows.withColumn("score", F.lit(0.0)).withColumn("rare", F.lit(None).cast("binary"))
-    step = max(1, filter_bytes >> (SEGMENT_BITS - 3))
-    blocks = []
-    for first in range(0, count, step):
-        n = min(step, count - first)
-        own = segments.where(F.col("segment").between(first, first + n - 1)).toLocalIterator()
-        blocks.append(context.broadcast(LevelFilter({r.segment: r.bits for r in own}, first, n, count)))
-    if len(blocks) > 1:
-        for block in blocks:
-            scored = _with_rare_counts(scored, table, block)
-    for block in blocks[:-1]:
-        scored = _scored(scored, table, block, pair_weight)
-    return _totals(scored, counts, table, blocks[-1], pair_weight).select(
+    levels = send_filter(segments, count, filter_bytes)
+    return _totals(rows, counts, table, levels, pair_weight).select(
         F.col("key").alias(key), "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * float(np.log10(words.scale))).alias("base_score"), "score")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvane.llm import language_model, quality_model
-from corvane.llm.text import text_slices
+from corvane.llm.text import stored, text_slices
 
 
 @pytest.mark.parametrize("table_words", [language_model.TABLE_WORDS, 10])
@@ -53,6 +53,18 @@ def test_words_outside_the_table(spark):
     assert scores(table_words=10, filter_bytes=1 << 20) == pytest.approx(looked_up)
 
 
+def test_one_pass_reads_all_blocks_of_the_filter(spark, monkeypatch, capsys):
+    docs = spark.range(200).selectExpr(
+        "id as doc_id", "array_join(transform(sequence(1, 4000), k -> concat('w', id, 'x', k)), ' ') as text")
+    steps = []
+    monkeypatch.setattr(language_model, "stored", lambda df: steps.append(df) or stored(df))
+    found = language_model.score_documents(docs, F.lit(True), table_words=10, filter_bytes=1 << 20)
+    assert found.where("score > base_score").count() == 200
+    for step in steps:
+        step.explain()
+        assert capsys.readouterr().out.count("MapInArrow") <= 1
+
+
 def test_quality_model(spark):
     draw = random.Random(8)
 
