@@ -191,6 +191,16 @@ def test_support_with_a_user_holding_a_third_of_rows(spark):
     assert cand.count() < 300 * 299 // 2 // 10
 
 
+def test_one_shared_rater_makes_no_candidate(spark):
+    # Users 100 and up rate everything; each pair of items shares at most one other user.
+    rows = [(item, user) for item in range(12) for user in [*range(100, 103), *(
+        12 * min(item, x) + max(item, x) + 1000 for x in range(12) if x != item)]]
+    rows += [(item, user) for item in (3, 7) for user in (1, 2)]
+    sets = spark.createDataFrame(rows, "item bigint, user bigint")
+    assert [tuple(x)[:2] for x in co.overlap_candidates(sets, "item", "user", 5).collect()] == [(3, 7)]
+    assert [tuple(x) for x in co.overlap_sums(sets, "item", "user", 5).collect()] == [(3, 7, 6)]
+
+
 def test_similarity_of_hand_worked_pairs(spark):
     # Items 1 and 2 share users a, b and c with ratings (1,2), (2,4), (3,6);
     # the later rating of a user counts.  Item 3 shares two users with both,
