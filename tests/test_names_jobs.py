@@ -52,6 +52,11 @@ def test_similar_names_one_edit(spark):
     assert got == [("Tar,Ana", "Tor,Ana", 1, 2), ("Tor,Ana", "Tor,Anna", 2, 1), ("Tor,Anna", "Tor,Anne", 1, 1)]
 
 
+def test_similar_names_broadcasts_no_variants(spark, capsys):
+    op.similar_names(people(spark, [(1, "Tor,Ana", None, 0), (2, "Tor,Anna", None, 0)])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_filter_comparisons(spark):
     p = op.valid_names(people(spark, [(i, n, None, 0) for i, n in enumerate(
         ["Ab,Zed", "Ab Cd,Al", "Ka,Al", "Ka,Bo", "Mo,Al", "Ma,Zz"])]))
