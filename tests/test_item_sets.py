@@ -27,3 +27,11 @@ def test_rules_of_all_sizes(spark):
     assert len(got) == len(want)
     for r in got:
         assert (r.n_users, r.confidence, r.lift) == pytest.approx(want[r.if_items, r.then_item])
+
+
+def test_one_user_rated_thousands_of_frequent_items(spark):
+    # Every item has a second rater of its own, so it is frequent; "pair" shares two items with "wide".
+    rows = [("wide", str(i), 5) for i in range(3000)] + [(f"u{i}", str(i), 5) for i in range(2, 3000)]
+    rows += [("pair", "0", 5), ("pair", "1", 5)]
+    got = item_set_rules(ratings_df(spark, rows), least_users=2).collect()
+    assert sorted((r.if_items, r.then_item, r.n_users, r.confidence) for r in got) == [("0", 1, 2, 1.0), ("1", 0, 2, 1.0)]
