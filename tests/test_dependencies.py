@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from corvane.operators.dependencies import functional_dependencies
+from corvane.operators.dependencies import _Repeats, functional_dependencies
 
 
 def minimal_sets(columns, rows):
@@ -36,3 +36,19 @@ def test_minimal_determinants(spark):
     got = functional_dependencies({n: spark.createDataFrame(r, s) for n, (_, r, s) in tables.items()}).collect()
     want = {(n, *f) for n, (c, r, _) in tables.items() for f in minimal_sets(c, r)}
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_wider_sets_read_only_rows_that_share_a_mostly_unique_value(spark):
+    # Every tenth key comes twice, and so does a missing one; the copies agree in "a" but not in "b".
+    rows = [(i, i % 3, i % 2) for i in range(100)] + [(i, i % 3, 1 - i % 2) for i in range(0, 100, 10)]
+    rows += [(None, 1, 0), (None, 1, 1)]
+    table = spark.createDataFrame(rows, "key int, a int, b int")
+    repeats = _Repeats({"t": table}, 0)
+    alone = repeats.count([("t", frozenset([c])) for c in table.columns])
+    assert list(alone.values()) == [11, 109, 110]
+    assert repeats.source("t", frozenset(["key", "a"])).count() == 22
+    assert repeats.source("t", frozenset(["a", "b"])).count() == 112
+    assert repeats.count([("t", frozenset(["key", "a"])), ("t", frozenset(["key", "b"]))]) == {
+        ("t", frozenset(["key", "a"])): 11, ("t", frozenset(["key", "b"])): 0}
+    got = {tuple(r) for r in functional_dependencies({"t": table}, narrow_rows=0).collect()}
+    assert got == {("t", *f) for f in minimal_sets(table.columns, rows)}
