@@ -33,3 +33,11 @@ def test_sample_is_reproducible_and_proportional(spark, data_root):
     for stratum, n in per.items():
         k = got.get(stratum, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_item_stats_group_each_rating_once(spark):
+    rows = [("a", "7", 2), ("a", "07", 5), ("b", "7", 8), ("b", "7", None), ("b", "9", 1), ("c", "x", 4)]
+    stats = rt.item_rating_stats(ratings_df(spark, rows))
+    # Expand is the plan step that copies every row for each distinct count.
+    assert "Expand" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in stats.collect()) == [(7, 3, 2, 5.0, 2, 8, 2), (9, 1, 1, 1.0, 1, 1, 1)]
