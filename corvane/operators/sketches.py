@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corvane.functions.numbers import item_number
 from corvane.operators.corating import user_item_sets
 from corvane.operators.pairs import group_pairs
+from corvane.session import checkpointed
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -79,7 +80,8 @@ def similar_items_by_raters(ratings: DataFrame, min_raters: int = 20, threshold:
     candidate with probability 0.998, one of 0.3 with about 0.5.  Each
     candidate's Jaccard is then computed exactly from the rater sets, so
     the reported value has no estimation error and no pair below the
-    threshold is returned.
+    threshold is returned.  Candidates whose numbers of raters are too far
+    apart for the threshold are dropped before that.
     """
     ui = user_item_sets(ratings)
     sizes = ui.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
@@ -87,8 +89,10 @@ def similar_items_by_raters(ratings: DataFrame, min_raters: int = 20, threshold:
     sig = minhash_signatures(ui, "item", "user_id", rows_per_band * bands)
     band = sig.groupBy("item", (F.col("h") / rows_per_band).cast("int").alias("band")).agg(
         F.xxhash64(F.sort_array(F.collect_list(F.struct("h", "value")))).alias("bucket"))
-    buckets = band.select(F.struct("band", "bucket").alias("bucket"), "item")
-    candidates = group_pairs(buckets, "bucket", "item", []).select("item1", "item2").distinct()
+    # Pairing reads the buckets several times; the signatures behind them are computed once.
+    buckets = checkpointed(band.join(sizes, "item").select(F.struct("band", "bucket").alias("bucket"), "item", "n"))
+    candidates = (group_pairs(buckets, "bucket", "item", ["n"])
+                  .filter(F.least("n1", "n2") / F.greatest("n1", "n2") >= threshold).select("item1", "item2").distinct())
     a = ui.select(F.col("item").alias("item1"), "user_id", F.col("n").alias("n1"))
     b = ui.select(F.col("item").alias("item2"), "user_id", F.col("n").alias("n2"))
     inter = (candidates.join(a, "item1").join(b, ["item2", "user_id"])

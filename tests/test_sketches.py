@@ -19,6 +19,13 @@ def test_similar_items_finds_overlapping_rater_sets(spark):
     assert abs(got[(1, 2)] - len(s1 & s2) / len(s1 | s2)) < 1e-12
 
 
+def test_signatures_are_computed_once(spark):
+    triples = [(f"u{i}", item, 5) for item in ("1", "2") for i in range(20)] + [(f"u{i}", "3", 5) for i in range(41)]
+    similar = sk.similar_items_by_raters(ratings_df(spark, triples))
+    assert "posexplode" not in similar._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in similar.collect()] == [(1, 2, 1.0)]
+
+
 def test_distinct_and_quantiles(spark):
     triples = [(f"u{i % 300}", "7", 1 + i % 10) for i in range(1000)]
     r = ratings_df(spark, triples)
