@@ -1,13 +1,14 @@
 import os
 import random
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from corvane.operators import corating as co
-from corvane.operators.pairs import group_pairs
-from corvane.plans.corating import compare_with_text, run_corating_report
+from corvane.operators.pairs import group_pairs, group_pairs_by_key
+from corvane.plans.corating import compare_with_text, corating_lists, run_corating_report
 from corvane.sources.rating_lines import parse_rating_lines, rating_file_quality
 from corvane.sources.text_sinks import read_corating_text
 
@@ -258,3 +259,24 @@ def test_text_gives_back_all_but_broken_lists(spark, scratch):
     for n, user in enumerate(users, 1):
         assert got[n].n_written == 1 and got[n].intact == (n > 2)
         assert got[n].raters == ([(user, 1, 2)] if n > 2 else None)
+
+
+def test_pairs_laid_out_by_key_are_all_pairs(spark):
+    rnd = random.Random(5)
+    rows = [(g, rnd.choice([None, *range(40)]), rnd.randint(0, 3)) for g, n in (("a", 90), ("b", 9), ("c", 5), (None, 4))
+            for _ in range(n)]
+    df = spark.createDataFrame(rows, "g string, k bigint, v int")
+    cols = ["g", "k1", "k2", "v1", "v2"]
+    found = group_pairs_by_key(df, "g", "k", ["v"], buckets=4, block_rows=6)
+    assert Counter(found.select(cols).collect()) == Counter(group_pairs(df, "g", "k", ["v"]).select(cols).collect())
+    assert found.select("k1", "k2", "tile").distinct().count() == found.select("k1", "k2").distinct().count()
+
+
+def test_corating_lists_do_not_shuffle_pairs(spark, tmp_path):
+    rows = [(i, f"u{i % 2}", str(i), 3) for i in range(20)]
+    spark.createDataFrame(rows, "rating_id bigint, user_id string, item_id string, rating int") \
+        .write.parquet(f"{tmp_path}/ratings.parquet")
+    lists = corating_lists(spark, str(tmp_path))
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode")]
+    assert lists.count() == 90
