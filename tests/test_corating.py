@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvane.operators import corating as co
-from corvane.operators.pairs import group_pairs, group_pairs_by_key
+from corvane.operators.pairs import group_pairs, group_pairs_by_key, summed_pairs
 from corvane.plans.corating import compare_with_text, corating_lists, run_corating_report
 from corvane.sources.rating_lines import parse_rating_lines, rating_file_quality
 from corvane.sources.text_sinks import read_corating_text
@@ -280,3 +280,35 @@ def test_corating_lists_do_not_shuffle_pairs(spark, tmp_path):
     plan = lists._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Generate explode")]
     assert lists.count() == 90
+
+
+@pytest.mark.parametrize("rank", [None, "n"])
+def test_summed_pairs_equal_grouped_pairs(spark, rank):
+    rnd = random.Random(3)
+    sets = {g: rnd.sample(range(60), rnd.randint(1, 50)) for g in range(30)}
+    n = Counter(k for keys in sets.values() for k in keys)
+    df = spark.createDataFrame([(g, k, rnd.randint(1, 9), n[k]) for g, keys in sets.items() for k in keys]
+                               + [(None, 1, 5, n[1]), (None, 2, 5, n[2])], "g bigint, k bigint, v bigint, n bigint")
+    sums = {"first": F.col("v1"), "both": F.col("v1") * F.col("v2")}
+    want = (group_pairs(df, "g", "k", ["v"]).groupBy("k1", "k2")
+            .agg(F.count(F.lit(1)), *(F.sum(x) for x in sums.values())).collect())
+    got = summed_pairs(df, "g", "k", ["v"], sums, rank).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_no_finished_pair_is_shuffled(spark):
+    # One user with 300 items makes 44850 pairs.
+    df = spark.createDataFrame([(1, k) for k in range(300)], "g bigint, k bigint")
+    pairs = summed_pairs(df, "g", "k", [])
+    assert pairs.count() == 300 * 299 // 2
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_long_keys_ranked_in_parts_overlap_alike(spark):
+    rnd = random.Random(5)
+    rows = [(k, m) for k in range(20) for m in rnd.sample(range(40), rnd.randint(3, 38))]
+    sets = spark.createDataFrame(rows, "k bigint, m bigint")
+    whole, parts = (sorted(map(tuple, co.overlap_sums(sets, "k", "m", 6, key_rows=n).collect())) for n in (1000, 7))
+    assert parts == whole
+    assert len(whole) > 50
