@@ -16,3 +16,11 @@ def test_neighbours_cross_partitions(spark):
         before = [v for _, _, v in rows[:n] if v is not None]
         after = [v for _, _, v in rows[n + 1:] if v is not None]
         assert got[i] == (before[-1] if before else None, after[0] if after else None)
+
+
+def test_neighbours_are_found_across_long_runs(spark):
+    ids = spark.range(0, 300_000, 1, 1)
+    value = F.when(F.col("id").isin(5, 299_000), F.col("id"))
+    got = with_neighbours(ids, ["id"], value).filter(F.col("id").isin(5, 6, 200_000, 299_999)).orderBy("id")
+    assert [tuple(r) for r in got.select("id", "before", "after").collect()] == [
+        (5, None, 299_000), (6, 5, 299_000), (200_000, 5, 299_000), (299_999, 299_000, None)]

@@ -41,3 +41,10 @@ def test_item_stats_group_each_rating_once(spark):
     # Expand is the plan step that copies every row for each distinct count.
     assert "Expand" not in stats._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(tuple(r) for r in stats.collect()) == [(7, 3, 2, 5.0, 2, 8, 2), (9, 1, 1, 1.0, 1, 1, 1)]
+
+
+def test_steps_from_a_popular_item_are_not_held_in_one_window(spark):
+    rows = [(f"u{u}", str(item), 5) for u in range(3) for item in (1, 2 + u % 2)]
+    steps = rt.item_transitions(ratings_df(spark, rows))
+    assert "Window" not in steps._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, steps.collect())) == [(1, 2, 2, 2, 2 / 3), (1, 3, 1, 1, 1 / 3)]
